@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import reports
+from ledgerlens.operators import analytics, reports
 from ledgerlens.session import ensure_utc
 from ledgerlens.sources.tables import read_blocks, read_transactions
 
@@ -60,3 +60,98 @@ def table_difference(
 def block_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly block dashboard metrics."""
     return reports.block_metrics(_blocks(spark, folder), bucket="1 hour")
+
+
+def daily_active_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct senders, receivers and active addresses per UTC day."""
+    return analytics.daily_active_addresses(_tx(spark, folder))
+
+
+def top_senders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten addresses sending most transactions."""
+    return analytics.top_senders(_tx(spark, folder), k=10)
+
+
+def top_receivers_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten addresses receiving most wei."""
+    return analytics.top_receivers_by_volume(_tx(spark, folder), k=10)
+
+
+def address_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Wei sent, received and paid in fees per address."""
+    return analytics.address_flows(_tx(spark, folder))
+
+
+def miner_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks per producer and day with the day's share."""
+    return analytics.miner_daily_share(_blocks(spark, folder))
+
+
+def miner_fee_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Tip income and burned base fee per producer."""
+    return analytics.miner_fee_revenue(_tx(spark, folder), _blocks(spark, folder))
+
+
+def base_fee_burned_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Base fee burned per UTC day."""
+    return analytics.base_fee_burned_daily(_blocks(spark, folder))
+
+
+def priority_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Price above base fee and tip per transaction."""
+    return analytics.priority_fees(_tx(spark, folder), _blocks(spark, folder))
+
+
+def block_utilization_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean block fill and full blocks per UTC day."""
+    return analytics.block_utilization_daily(_blocks(spark, folder))
+
+
+def failure_rate_by_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rate per receiver with at least 100 transactions."""
+    return analytics.failure_rate_by_contract(_tx(spark, folder), min_transactions=100)
+
+
+def method_selector_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls and failures per UTC day and method selector."""
+    return analytics.method_selector_counts(_tx(spark, folder))
+
+
+def contract_creations_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract creations, creators and mean code size per UTC day."""
+    return analytics.contract_creations_daily(_tx(spark, folder))
+
+
+def whale_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful transfers of at least 1000 ether, with their block's producer."""
+    return analytics.whale_transfers(_tx(spark, folder), _blocks(spark, folder), threshold_wei=10**21)
+
+
+def rolling_7day_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and trailing 7-day successful transfer volume."""
+    return analytics.rolling_7day_volume(_tx(spark, folder))
+
+
+def miner_rank_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-three producers per UTC day with shared ranks."""
+    return analytics.miner_rank_by_day(_blocks(spark, folder), top=3)
+
+
+def hourly_activity_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and wei per day and hour with subtotals and a total."""
+    return analytics.hourly_activity_rollup(_tx(spark, folder))
+
+
+def new_addresses_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses seen for the first time per UTC day."""
+    return analytics.new_addresses_daily(_tx(spark, folder))
+
+
+def gas_price_percentiles_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact gas price percentiles per UTC day."""
+    return analytics.gas_price_percentiles_daily(_tx(spark, folder))
+
+
+def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers and wei per power of ten of ether."""
+    return analytics.value_histogram(_tx(spark, folder))
