@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import analytics, reports
-from ledgerlens.session import ensure_utc
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import analytics, quality, reports
+from ledgerlens.session import ensure_utc, run_folder
 from ledgerlens.sources.tables import read_blocks, read_transactions
 
 # The last day of the typed exports; trailing-window reports are anchored here.
@@ -155,3 +157,64 @@ def gas_price_percentiles_daily(spark: SparkSession, folder: str) -> DataFrame:
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers and wei per power of ten of ether."""
     return analytics.value_histogram(_tx(spark, folder))
+
+
+def _split_and_store(spark: SparkSession, name: str, classified: DataFrame, failing_cols: list[str]) -> DataFrame:
+    """Write valid and failing rows in one pass, partitioned by outcome; return the failing rows."""
+    folder = run_folder(spark, name)
+    outcome = F.coalesce(F.col("rule"), F.lit("valid"))
+    classified.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    stored = spark.read.parquet(folder)
+    return stored.where(F.col("outcome") != "valid").select(*failing_cols)
+
+
+def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store valid transactions and quarantine failing ones with their first broken rule."""
+    classified = quality.classify(_tx(spark, folder), quality.transaction_rule())
+    return _split_and_store(spark, "validate_transactions", classified, ["hash", "block_number", "rule"])
+
+
+def validate_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Store valid blocks and quarantine failing ones with their first broken rule."""
+    classified = quality.classify(_blocks(spark, folder), quality.block_rule())
+    return _split_and_store(spark, "validate_blocks", classified, ["hash", "number", "rule"])
+
+
+def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per transaction hash."""
+    return quality.dedupe_by_hash(_tx(spark, folder))
+
+
+def dedupe_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per block hash."""
+    return quality.dedupe_by_hash(_blocks(spark, folder))
+
+
+def block_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing block heights."""
+    return quality.block_gaps(_blocks(spark, folder))
+
+
+def nonce_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing nonces per sender."""
+    return quality.nonce_gaps(_tx(spark, folder))
+
+
+def sender_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per sender split by pauses over 30 minutes."""
+    return quality.sender_sessions(_tx(spark, folder), gap_seconds=1800)
+
+
+def cumulative_gas_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative gas of each transaction against its block's running total."""
+    return quality.cumulative_gas_check(_tx(spark, folder))
+
+
+def block_tx_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Header transaction count and gas against the stored transactions, per block."""
+    return quality.block_tx_count_check(_tx(spark, folder), _blocks(spark, folder))
+
+
+def tx_block_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose block reference disagrees with the stored blocks."""
+    return quality.tx_block_consistency(_tx(spark, folder), _blocks(spark, folder))
