@@ -20,11 +20,10 @@ from ledgerlens.operators.common import distinct_by_hash, lower_address
 PRE_EXECUTION = ["from_address", "to_address", "value", "gas", "gas_price", "input", "nonce"]
 
 
-def _target_rate(train: DataFrame, key: str, prior: float, weight: float = 20.0) -> DataFrame:
-    """Smoothed failure rate per ``key`` value, learned from the training rows only."""
+def _target_stats(train: DataFrame, key: str) -> DataFrame:
+    """Failures and rows per ``key`` value, counted over the training rows only."""
     return train.groupBy(key).agg(
-        ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(f"{key}_rate"),
-        F.log1p(F.count(F.lit(1)).cast("double")).alias(f"{key}_volume"),
+        F.sum("label").alias(f"{key}_fails"), F.count(F.lit(1)).cast("double").alias(f"{key}_rows")
     )
 
 
@@ -36,7 +35,7 @@ def failure_features(transactions: DataFrame) -> DataFrame:
     return txs.select(
         "hash", "block_timestamp",
         (F.col("receipt_status") == 0).cast("double").alias("label"),
-        lower_address("to_address").alias("to_key"),
+        F.coalesce(lower_address("to_address"), F.lit("none")).alias("to_key"),
         lower_address("from_address").alias("from_key"),
         F.coalesce(method_selector(), F.lit("none")).alias("selector_key"),
         F.col("to_address").isNull().cast("double").alias("is_creation"),
@@ -52,11 +51,21 @@ ENCODED = ["to_key", "from_key", "selector_key"]
 NUMERIC = ["is_creation", "log_value", "log_gas", "log_gas_price", "log_input_len", "log_nonce"]
 
 
-def _encode(rows: DataFrame, encodings: dict[str, DataFrame], prior: float) -> DataFrame:
-    for key, table in encodings.items():
+def _encode(rows: DataFrame, stats: dict[str, DataFrame], prior: float, leave_one_out: bool,
+            weight: float = 20.0) -> DataFrame:
+    """Smoothed failure rate and log volume per encoded key.
+
+    Training rows leave their own label out of their key's rate (leave-one-out), so the model
+    never sees a rate that already contains the answer.
+    """
+    own = F.col("label") if leave_one_out else F.lit(0.0)
+    one = F.lit(1.0) if leave_one_out else F.lit(0.0)
+    for key, table in stats.items():
+        fails = F.coalesce(F.col(f"{key}_fails"), F.lit(0.0)) - own
+        count = F.greatest(F.coalesce(F.col(f"{key}_rows"), F.lit(0.0)) - one, F.lit(0.0))
         rows = rows.join(table, key, "left").withColumn(
-            f"{key}_rate", F.coalesce(F.col(f"{key}_rate"), F.lit(prior))
-        ).withColumn(f"{key}_volume", F.coalesce(F.col(f"{key}_volume"), F.lit(0.0)))
+            f"{key}_rate", (fails + F.lit(prior * weight)) / (count + F.lit(weight))
+        ).withColumn(f"{key}_volume", F.log1p(count)).drop(f"{key}_fails", f"{key}_rows")
     return rows
 
 
@@ -75,16 +84,16 @@ def tx_failure_model(transactions: DataFrame, split: dt.date | str, model_path:
     train = rows.where(F.col("block_timestamp") < cut).checkpoint()
     score = rows.where(F.col("block_timestamp") >= cut)
     prior = train.agg(F.avg("label")).first()[0] or 0.0
-    encodings = {k: _target_rate(train, k, prior).checkpoint() for k in ENCODED}
+    encodings = {k: _target_stats(train, k).checkpoint() for k in ENCODED}
     features = [*[f"{k}_rate" for k in ENCODED], *[f"{k}_volume" for k in ENCODED], *NUMERIC]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(_encode(train, encodings, prior))
+    model = Pipeline(stages=[assembler, gbt]).fit(_encode(train, encodings, prior, leave_one_out=True))
     if model_path:
         model.write().overwrite().save(model_path)
         for key, table in encodings.items():
             table.write.mode("overwrite").parquet(f"{model_path}_encodings/{key}")
-    scored = model.transform(_encode(score, encodings, prior))
+    scored = model.transform(_encode(score, encodings, prior, leave_one_out=False))
     return scored.select("hash", vector_to_array("probability")[1].alias("p_fail"))
 
 
