@@ -84,15 +84,26 @@ def _raw_schema(kind: str) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema_for(kind).fields])
 
 
-def reject_reason(kind: str) -> Column:
-    """The first reason a message of ``kind`` is rejected, NULL when it decodes cleanly.
-
-    ``bad_type`` compares a text-typed parse with the typed parse: a field that is present
-    (not JSON null) but does not convert is NULL only in the typed one.
-    """
+def parsed_columns(df: DataFrame, kind: str, when: Column | None = None) -> DataFrame:
+    """Add ``_typed`` (payload parsed with ``kind``'s schema) and ``_raw`` (the same fields as
+    text) as columns, so later expressions read each parse once instead of re-parsing."""
     text = payload_text("value")
     typed = F.from_json(text, schema_for(kind), DECODE_OPTIONS)
     raw = F.from_json(text, _raw_schema(kind), DECODE_OPTIONS)
+    if when is not None:
+        typed, raw = F.when(when, typed), F.when(when, raw)
+    return df.withColumn(f"_typed_{kind}", typed).withColumn(f"_raw_{kind}", raw)
+
+
+def reason_from_parsed(kind: str) -> Column:
+    """The first reason a message of ``kind`` is rejected, from its parsed columns; NULL when
+    it decodes cleanly.
+
+    ``bad_type`` compares the text parse with the typed parse: a field that is present (not
+    JSON null) but does not convert is NULL only in the typed one.
+    """
+    typed, raw = F.col(f"_typed_{kind}"), F.col(f"_raw_{kind}")
+    text = payload_text("value")
     bad_type = F.lit(False)
     for f in schema_for(kind).fieldNames():
         bad_type = bad_type | (raw.getField(f).isNotNull() & typed.getField(f).isNull())
@@ -108,19 +119,39 @@ def reject_reason(kind: str) -> Column:
     )
 
 
-def split_decoded(messages: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """For one topic: (decoded valid rows, rejected messages with their reason)."""
-    own = messages.where(F.col("topic") == TOPIC_OF[kind])
-    tagged = own.withColumn("reason", reject_reason(kind))
-    valid = decode_payload(tagged.where(F.col("reason").isNull()), kind)
-    rejected = tagged.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("key").cast("string").alias("key"), "reason"
+def tag_messages(messages: DataFrame) -> DataFrame:
+    """Messages of both topics with ``kind``, ``reason`` (NULL when decodable) and the decoded
+    row of each kind as a struct (``transaction`` / ``block``, NULL unless that kind is valid).
+
+    Each payload is parsed once with its topic's schema (typed and as text); the reason and
+    the decoded struct both read those parses.
+    """
+    kind = F.when(F.col("topic") == TRANSACTION_TOPIC, "transaction").when(F.col("topic") == BLOCK_TOPIC, "block")
+    tagged = messages.where(F.col("topic").isin(TRANSACTION_TOPIC, BLOCK_TOPIC)).withColumn("kind", kind)
+    for k in ("transaction", "block"):
+        tagged = parsed_columns(tagged, k, F.col("kind") == k)
+    reason = F.when(F.col("kind") == "transaction", reason_from_parsed("transaction")).otherwise(
+        reason_from_parsed("block"))
+    tagged = tagged.withColumn("reason", reason)
+
+    def valid_of(k: str) -> Column:
+        return (F.col("kind") == k) & F.col("reason").isNull()
+
+    return tagged.select(
+        "topic", "partition", "offset", F.col("key").cast("string").alias("key"), "kind", "reason",
+        F.when(valid_of("transaction"), F.col("_typed_transaction")).alias("transaction"),
+        F.when(valid_of("block"), F.col("_typed_block")).alias("block"),
     )
-    return valid, rejected
 
 
 def decode_with_rejects(messages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Both topics: (valid transactions, valid blocks, rejected messages of either topic)."""
-    tx_ok, tx_bad = split_decoded(messages, "transaction")
-    blk_ok, blk_bad = split_decoded(messages, "block")
-    return tx_ok, blk_ok, tx_bad.unionByName(blk_bad)
+    """Both topics: (valid transactions, valid blocks, rejected messages of either topic).
+
+    For large inputs prefer writing ``tag_messages`` once, partitioned by outcome, and reading
+    the three parts back: each part here re-reads the tagged messages.
+    """
+    tagged = tag_messages(messages)
+    tx = tagged.where(F.col("transaction").isNotNull()).select("transaction.*")
+    blocks = tagged.where(F.col("block").isNotNull()).select("block.*")
+    rejected = tagged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "key", "reason")
+    return tx, blocks, rejected
