@@ -70,6 +70,8 @@ def approx_top_receivers(transactions: DataFrame, share: float = 0.01, counters:
     or above ``share`` and none under half of it. The merged summaries hold at most
     ``counters`` rows per partition; the total row count travels with them as one extra row.
     """
+    if 1.0 / (counters + 1) > share / 4:
+        raise ValueError("counters must exceed 4/share so that estimates are within share/4 of n")
     txs = distinct_by_hash(transactions, ["to_address"]).where(F.col("to_address").isNotNull())
     keys = txs.select(lower_address("to_address").alias("to_address"))
     merged = heavy_hitter_summaries(keys, "to_address", counters).groupBy("key").agg(
