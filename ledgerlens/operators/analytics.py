@@ -131,25 +131,32 @@ def miner_fee_revenue(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per producer of the joined block: distinct joined blocks, tip income above the base fee
     and base fee burned, over transactions joined to their block by block hash.
 
-    The join is planned by the optimizer from runtime sizes (broadcast only when the block side
-    is measured small). Sums are first reduced per block, then per producer, so no distinct
-    aggregate is needed.
+    Transactions are first reduced to one row per block (fee total and gas total of the priced
+    ones), since ``sum(used * (price - base)) = sum(used * price) - base * sum(used)`` within
+    a block. The join then pairs one row per block on each side, and the de-duplication of
+    transactions happens inside the same block-hash partitioning (a block holds a bounded
+    number of transactions).
     """
-    txs = distinct_by_hash(transactions, ["block_hash", "gas_price", "receipt_gas_used"])
-    blk = _blocks_by_hash(blocks, ["miner", "base_fee_per_gas"])
-    joined = txs.join(blk, txs.block_hash == blk._block_hash, "inner")
     priced = F.col("gas_price").isNotNull() & F.col("receipt_gas_used").isNotNull()
-    base = F.coalesce(F.col("base_fee_per_gas"), F.lit(0))
-    tip = F.when(priced, fee_wei(F.col("gas_price") - base, "receipt_gas_used"))
-    burned = F.when(priced & F.col("base_fee_per_gas").isNotNull(),
-                    fee_wei("base_fee_per_gas", "receipt_gas_used"))
-    per_block = joined.groupBy("_block_hash", "miner").agg(
-        F.sum(tip).alias("tip"), F.sum(burned).alias("burned")
+    per_block = (
+        transactions.select("hash", "block_hash", "gas_price", "receipt_gas_used")
+        .repartition("block_hash")
+        .dropDuplicates(["block_hash", "hash"])
+        .groupBy("block_hash")
+        .agg(
+            F.sum(F.when(priced, fee_wei("gas_price", "receipt_gas_used"))).alias("_fees"),
+            F.sum(F.when(priced, F.col("receipt_gas_used"))).alias("_gas"),
+        )
     )
-    return per_block.groupBy("miner").agg(
+    blk = _blocks_by_hash(blocks, ["miner", "base_fee_per_gas"])
+    joined = per_block.join(blk, per_block.block_hash == blk._block_hash, "inner")
+    base = F.coalesce(F.col("base_fee_per_gas"), F.lit(0))
+    tip = (F.col("_fees") - fee_wei(base, "_gas")).cast("decimal(38,0)")
+    burned = F.when(F.col("base_fee_per_gas").isNotNull(), fee_wei("base_fee_per_gas", "_gas"))
+    return joined.groupBy("miner").agg(
         F.count(F.lit(1)).alias("blocks"),
-        _wei_sum("tip").alias("tip_wei"),
-        _wei_sum("burned").alias("burned_wei"),
+        _wei_sum(tip).alias("tip_wei"),
+        _wei_sum(burned).alias("burned_wei"),
     )
 
 
