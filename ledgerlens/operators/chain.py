@@ -31,7 +31,7 @@ def merge_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
     Merging the same updates again returns the same table.
     """
-    kept = target.join(updates.select(key), on=key, how="left_anti")
+    kept = target.join(updates.select(key), on=key, how="left_anti").select(*target.columns)
     return kept.unionByName(updates.select(*target.columns))
 
 
@@ -93,3 +93,55 @@ def canonical_chain(decoded_blocks: DataFrame, max_levels: int = 48) -> DataFram
         jump = nxt.checkpoint()
         step *= 2
     return path.join(blocks.select("hash", "number"), "hash").select("number", "hash", "depth")
+
+
+# Reference SQL (DuckDB) over views tx_export, block_export and topic_messages, used by tests.
+
+def _decoded(kind: str) -> str:
+    from ledgerlens.sources.messages import decoded_topic_sql
+    return decoded_topic_sql(kind)
+
+
+def _cols(columns: list[str], prefix: str = "") -> str:
+    return ", ".join(f'{prefix}"{c}"' for c in columns)
+
+
+def upsert_transactions_sql() -> str:
+    from ledgerlens.schemas import TRANSACTION_COLUMNS
+    cols = _cols(TRANSACTION_COLUMNS)
+    return f"""
+WITH t AS (SELECT DISTINCT ON (hash) * FROM tx_export),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY hash ORDER BY broker_time DESC, "partition" DESC,
+                                                  "offset" DESC) AS rn
+                     FROM {_decoded("transaction")} WHERE hash IS NOT NULL) WHERE rn = 1)
+SELECT {cols} FROM t WHERE hash NOT IN (SELECT hash FROM w)
+UNION ALL SELECT {cols} FROM w
+"""
+
+
+def upsert_blocks_by_height_sql() -> str:
+    cols = _cols(BLOCK_COLUMNS)
+    return f"""
+WITH t AS (SELECT DISTINCT ON (number) * FROM block_export ORDER BY number, hash),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY number ORDER BY broker_time DESC, "partition" DESC,
+                                                  "offset" DESC) AS rn
+                     FROM {_decoded("block")} WHERE number IS NOT NULL AND hash IS NOT NULL) WHERE rn = 1)
+SELECT {cols} FROM t WHERE number NOT IN (SELECT number FROM w)
+UNION ALL SELECT {cols} FROM w
+"""
+
+
+def canonical_chain_sql() -> str:
+    return f"""
+WITH RECURSIVE b AS (
+  SELECT hash, number, parent_hash, broker_time, "partition", "offset" FROM (
+    SELECT *, row_number() OVER (PARTITION BY hash ORDER BY broker_time DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM {_decoded("block")} WHERE number IS NOT NULL AND hash IS NOT NULL) WHERE rn = 1),
+tip AS (SELECT hash, number, parent_hash FROM b
+        ORDER BY number DESC, broker_time DESC, "partition" DESC, "offset" DESC LIMIT 1),
+c(hash, number, parent_hash, depth) AS (
+  SELECT hash, number, parent_hash, 0 FROM tip
+  UNION ALL
+  SELECT b.hash, b.number, b.parent_hash, c.depth + 1 FROM c JOIN b ON b.hash = c.parent_hash)
+SELECT number, hash, CAST(depth AS BIGINT) AS depth FROM c
+"""

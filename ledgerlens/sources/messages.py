@@ -155,3 +155,48 @@ def decode_with_rejects(messages: DataFrame) -> tuple[DataFrame, DataFrame, Data
     blocks = tagged.where(F.col("block").isNotNull()).select("block.*")
     rejected = tagged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "key", "reason")
     return tx, blocks, rejected
+
+
+# Reference SQL (DuckDB) over view topic_messages, used by the tests. Fields are read from the
+# payload text by name (exact case); a payload that is not one JSON object gives all NULLs.
+
+def _field_sql(name: str, type_name: str) -> str:
+    text = f"regexp_extract(v, '\"{name}\"\\s*:\\s*(\"[^\"]*\"|[-+0-9.eE]+)', 1)"
+    token = f"NULLIF({text}, '')"
+    unquoted = f"regexp_replace({token}, '^\"|\"$', '', 'g')"
+    if type_name == "string":
+        return f"CASE WHEN starts_with({token}, '\"') THEN {unquoted} END"
+    if type_name == "bigint":
+        return f"TRY_CAST({token} AS BIGINT)"
+    if type_name.startswith("decimal"):
+        return f"TRY_CAST({token} AS DECIMAL(38,0))"
+    if type_name == "timestamp":
+        return f"TRY_CAST({unquoted} AS TIMESTAMPTZ)"
+    raise TypeError(type_name)
+
+
+def decoded_topic_sql(kind: str) -> str:
+    """DuckDB subquery: the messages of ``kind``'s topic with their typed columns, plus topic,
+    partition, offset and broker timestamp."""
+    fields = ",\n  ".join(
+        f"CASE WHEN ok THEN {_field_sql(f.name, f.dataType.simpleString())} END AS \"{f.name}\""
+        for f in schema_for(kind).fields
+    )
+    return f"""(
+SELECT topic, "partition", "offset", "timestamp" AS broker_time,
+  {fields}
+FROM (SELECT *, decode(value) AS v,
+             CASE WHEN coalesce(json_valid(decode(value)), false)
+                  THEN json_type(decode(value)::JSON) = 'OBJECT' ELSE false END AS ok
+      FROM topic_messages WHERE topic = '{TOPIC_OF[kind]}'))"""
+
+
+def _columns(kind: str) -> str:
+    return ", ".join(f'"{c}"' for c in schema_for(kind).fieldNames())
+
+
+DECODE_MESSAGES_SQL = (
+    f'SELECT topic, "partition", "offset", {_columns("transaction")} FROM {decoded_topic_sql("transaction")}'
+)
+DECODED_TRANSACTIONS_SQL = f'SELECT {_columns("transaction")} FROM {decoded_topic_sql("transaction")}'
+DECODED_BLOCKS_SQL = f'SELECT {_columns("block")} FROM {decoded_topic_sql("block")}'

@@ -190,3 +190,88 @@ def dedupe_deliveries_stream(stream: DataFrame, horizon_seconds: int = 600) -> D
 
 def topic_filter(messages: DataFrame, topic: str = TRANSACTION_TOPIC) -> DataFrame:
     return messages.where(F.col("topic") == topic)
+
+
+# Reference SQL (DuckDB) over view topic_messages, used by the tests.
+
+def _sql_sources():
+    from ledgerlens.sources.messages import decoded_topic_sql
+    return decoded_topic_sql("transaction"), decoded_topic_sql("block")
+
+
+def _event_times_sql() -> str:
+    tx, blocks = _sql_sources()
+    return f"""(
+SELECT topic, "partition", "offset", block_timestamp AS event_time, broker_time FROM {tx}
+UNION ALL
+SELECT topic, "partition", "offset", "timestamp", broker_time FROM {blocks})"""
+
+
+def live_transaction_stats_sql() -> str:
+    return reports.daily_transaction_stats_sql(_sql_sources()[0])
+
+
+def live_block_metrics_sql() -> str:
+    blocks = _sql_sources()[1]
+    return reports.block_metrics_sql(f'(SELECT * FROM {blocks} WHERE hash IS NOT NULL AND "timestamp" IS NOT NULL)')
+
+
+def live_top_miners_sql(as_of: str = "2021-09-29") -> str:
+    return reports.top_miners_sql(as_of, 30, 10, _sql_sources()[1])
+
+
+def late_messages_sql(threshold_seconds: int = 3600) -> str:
+    return f"""
+SELECT topic, "partition", "offset", event_time, broker_time,
+       (epoch_us(broker_time) - epoch_us(event_time)) // 1000000 AS delay_seconds
+FROM {_event_times_sql()}
+WHERE event_time IS NOT NULL AND epoch_us(broker_time) - epoch_us(event_time) > {threshold_seconds * 1_000_000}
+"""
+
+
+def stream_lag_by_hour_sql() -> str:
+    return f"""
+SELECT topic, timezone('UTC', date_trunc('hour', timezone('UTC', broker_time))) AS hour_start,
+       COUNT(*) AS messages,
+       AVG((epoch_us(broker_time) - epoch_us(event_time)) / 1e6) AS mean_delay_seconds,
+       MAX((epoch_us(broker_time) - epoch_us(event_time)) / 1e6) AS max_delay_seconds
+FROM {_event_times_sql()} WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def competing_blocks_sql() -> str:
+    return f"""
+SELECT number, COUNT(DISTINCT hash) AS hashes, list_sort(list(DISTINCT hash)) AS hash_list,
+       first(hash ORDER BY broker_time DESC, "partition" DESC, "offset" DESC) AS winner
+FROM {_sql_sources()[1]} WHERE number IS NOT NULL AND hash IS NOT NULL
+GROUP BY number HAVING COUNT(DISTINCT hash) >= 2
+"""
+
+
+def hourly_gas_price_sliding_sql() -> str:
+    return f"""
+WITH l AS (
+  SELECT hash,
+         first(block_timestamp ORDER BY broker_time DESC, "partition" DESC, "offset" DESC) AS bt,
+         first(gas_price ORDER BY broker_time DESC, "partition" DESC, "offset" DESC) AS gp
+  FROM {_sql_sources()[0]} WHERE hash IS NOT NULL AND block_timestamp IS NOT NULL GROUP BY hash),
+x AS (SELECT gp, (epoch_us(bt) // 600000000 - unnest([0, 1, 2, 3, 4, 5])) * 600000000 AS ws FROM l)
+SELECT to_timestamp(ws // 1000000) AS window_start, to_timestamp(ws // 1000000 + 3600) AS window_end,
+       COUNT(*) AS transactions, AVG(CAST(gp AS DOUBLE)) AS avg_gas_price, MAX(gp) AS max_gas_price
+FROM x GROUP BY ws
+"""
+
+
+STREAM_DEDUPE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", key, value FROM (
+  SELECT *, lag("timestamp") OVER (PARTITION BY topic, key, value
+                                   ORDER BY "timestamp", "partition", "offset") AS prev
+  FROM topic_messages)
+WHERE value IS NULL OR prev IS NULL OR epoch_us("timestamp") - epoch_us(prev) > 600000000
+"""
+
+STREAM_INGEST_SQL = """
+SELECT 'transactions_stream' AS table_name, COUNT(*) AS rows_stored FROM topic_messages WHERE topic = 'eth_transactions'
+UNION ALL
+SELECT 'blocks_stream', COUNT(*) FROM topic_messages WHERE topic = 'eth_blocks'
+"""
