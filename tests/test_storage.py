@@ -13,7 +13,7 @@ from ledgerlens.schemas import BLOCK_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SC
 from ledgerlens.sources.jdbc import embedded_derby
 from ledgerlens.sources.messages import decode_topic
 from ledgerlens.sources.tables import read_blocks, read_messages, read_transactions
-from tests.helpers import normalized
+from tests.helpers import assert_same_rows, normalized
 
 
 def test_jdbc_round_trip(spark, small, tmp_path):
@@ -94,3 +94,10 @@ def test_reconcile_counts_missing_and_extra(spark, small):
 def test_stream_reconciliation_is_clean(spark, small):
     out = messaging.stream_batch_reconciliation(spark, small)
     assert out.agg(F.sum("missing_rows"), F.sum("extra_rows")).first() == (0, 0)
+
+
+def test_storage_jobs_match_reference_sql(spark, small):
+    assert_same_rows(storage.jdbc_raw_load(spark, small), storage.RAW_TRANSACTIONS_SQL, small)
+    assert_same_rows(storage.export_transactions_csv(spark, small), storage.RAW_TRANSACTIONS_SQL, small)
+    assert_same_rows(storage.batch_report(spark, small), reports.DAILY_TRANSACTION_STATS_SQL, small)
+    assert_same_rows(messaging.sql_over_views(spark, small), reports.DAILY_TRANSACTION_STATS_SQL, small)
