@@ -64,6 +64,11 @@ def block_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return reports.block_metrics(_blocks(spark, folder), bucket="1 hour")
 
 
+def block_intervals_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and longest time between consecutive block heights per UTC day."""
+    return reports.block_intervals_daily(_blocks(spark, folder))
+
+
 def daily_active_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct senders, receivers and active addresses per UTC day."""
     return analytics.daily_active_addresses(_tx(spark, folder))
