@@ -76,3 +76,25 @@ def test_monitors_equal_batch(spark, folder, messages):
 
 def test_stream_dedupe_equals_exact_rule(spark, folder, messages):
     same(streams.stream_dedupe_messages(spark, folder), live.dedupe_deliveries(messages))
+
+
+def test_failed_stream_stops_the_other(spark, folder, tmp_path):
+    from ledgerlens.streaming.ingest import run_until_failure, start_ingest
+    from ledgerlens.streaming.sinks import FileTableSink
+    from ledgerlens.streaming.topics import TopicSource, land_messages, read_topic_stream
+
+    source = TopicSource(format="files", path=f"{tmp_path}/topic")
+    land_messages(read_messages(spark, folder), source.path)
+    stream = read_topic_stream(spark, source, ["eth_transactions", "eth_blocks"])
+    healthy = FileTableSink(f"{tmp_path}/tx")
+
+    def broken(batch, batch_id):
+        raise RuntimeError("made-up sink failure for the test")
+
+    queries = [
+        start_ingest(stream, "transaction", healthy.write_batch, f"{tmp_path}/ck/tx"),
+        start_ingest(stream, "block", broken, f"{tmp_path}/ck/blocks"),
+    ]
+    with pytest.raises(Exception):
+        run_until_failure(spark, queries)
+    assert not any(q.isActive for q in queries)
