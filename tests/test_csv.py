@@ -136,3 +136,17 @@ def test_export_round_trip(spark, small, tmp_path):
 
 def test_block_schema_order():
     assert csv_export.header_line("block").split(",") == BLOCK_SCHEMA.fieldNames()
+
+
+def test_plain_csv_reader_round_trip(spark, small, tmp_path):
+    tx = read_transactions(spark, small)
+    csv_export.write_csv_shards(tx.repartition(2), "transaction", f"{tmp_path}/tx")
+    back = csv_export.read_csv_table(spark, f"{tmp_path}/tx", "transaction")
+    assert back.schema == TRANSACTION_SCHEMA
+    assert back.exceptAll(tx).count() == 0 and tx.exceptAll(back).count() == 0
+
+
+def test_command_line_runs_a_job(spark, small, tmp_path):
+    from ledgerlens.__main__ import main
+    main(["jobs.top_miners", small, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").columns == ["miner", "total_block_reward"]
