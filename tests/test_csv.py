@@ -102,6 +102,7 @@ def test_dirty_lines(spark):
     good = ("2021-09-12 08:00:13 UTC,12600001,0xaa,0xbb,0x01,,,,,,0xminer,1.5,2,100,0x,30000000,"
             "100,3,7")
     iso = good.replace("2021-09-12 08:00:13 UTC", "2021-09-12T08:00:13Z")
+    # Made-up shard lines for the test, several deliberately broken.
     items = [
         ("blocks/a.csv", 1, "﻿" + header + "\r"),      # header behind a byte-order mark
         ("blocks/a.csv", 2, good + "\r"),                   # carriage return

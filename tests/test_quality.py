@@ -26,6 +26,7 @@ def tx(**kw):
 
 
 def test_transaction_rules(spark):
+    # Made-up rows for the test, each breaking one rule on purpose.
     cases = [
         (tx(), None),
         (tx(hash=None), "required"),
