@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import reports
 from ledgerlens.operators.common import top_k
 from ledgerlens.sources.messages import decode_topic
-from ledgerlens.schemas import TRANSACTION_TOPIC
 
 MESSAGE_META = ["topic", "partition", "offset", "broker_time"]
 
@@ -188,10 +187,6 @@ def dedupe_deliveries_stream(stream: DataFrame, horizon_seconds: int = 600) -> D
     return with_payload.select(*cols).unionByName(without_payload.select(*cols))
 
 
-def topic_filter(messages: DataFrame, topic: str = TRANSACTION_TOPIC) -> DataFrame:
-    return messages.where(F.col("topic") == topic)
-
-
 # Reference SQL (DuckDB) over view topic_messages, used by the tests.
 
 def _sql_sources():
