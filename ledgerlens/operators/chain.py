@@ -145,3 +145,49 @@ c(hash, number, parent_hash, depth) AS (
   SELECT b.hash, b.number, b.parent_hash, c.depth + 1 FROM c JOIN b ON b.hash = c.parent_hash)
 SELECT number, hash, CAST(depth AS BIGINT) AS depth FROM c
 """
+
+
+BUCKET = "_bucket"
+
+
+def hash_bucket(key: str, buckets: int = 64):
+    """Bucket of a text key: a stable hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+
+
+def height_bucket(key: str = "number", heights: int = 10_000):
+    """Bucket of a block height: consecutive ranges of ``heights`` heights, so new blocks touch
+    only the newest buckets."""
+    return F.floor(F.col(key) / F.lit(heights)).cast("bigint")
+
+
+def create_keyed_table(rows: DataFrame, path: str, bucket) -> None:
+    """Store ``rows`` as a Parquet table partitioned by the bucket of its key."""
+    rows.withColumn(BUCKET, bucket).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def read_keyed_table(spark, path: str) -> DataFrame:
+    """A table stored by ``create_keyed_table``, without its bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def merge_into_table(spark, path: str, updates: DataFrame, key: str, bucket, staging: str) -> None:
+    """Upsert ``updates`` (one row per key) into the bucketed table at ``path`` in place.
+
+    Only buckets that receive an update are read, merged and rewritten: the merged buckets are
+    first written to ``staging`` (a table cannot be overwritten while it is being read), then
+    replace their partitions with a dynamic partition overwrite. Other buckets are untouched,
+    and merging the same updates again leaves the table unchanged.
+    """
+    tagged = updates.withColumn(BUCKET, bucket)
+    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.parquet(path).where(F.col(BUCKET).isin(*touched))
+    kept = current.join(tagged.select(key), on=key, how="left_anti").select(*current.columns)
+    merged = kept.unionByName(tagged.select(*current.columns))
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    (
+        spark.read.parquet(staging).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    )

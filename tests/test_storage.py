@@ -101,3 +101,14 @@ def test_storage_jobs_match_reference_sql(spark, small):
     assert_same_rows(storage.export_transactions_csv(spark, small), storage.RAW_TRANSACTIONS_SQL, small)
     assert_same_rows(storage.batch_report(spark, small), reports.DAILY_TRANSACTION_STATS_SQL, small)
     assert_same_rows(messaging.sql_over_views(spark, small), reports.DAILY_TRANSACTION_STATS_SQL, small)
+
+
+def test_merge_into_table_in_place_is_idempotent(spark, tmp_path):
+    table = f"{tmp_path}/t"
+    rows = spark.createDataFrame([(n, f"v{n}") for n in range(0, 50)], "number bigint, v string")
+    chain.create_keyed_table(rows, table, chain.height_bucket("number", 10))
+    updates = spark.createDataFrame([(5, "new5"), (55, "new55")], "number bigint, v string")
+    for i in range(2):
+        chain.merge_into_table(spark, table, updates, "number", chain.height_bucket("number", 10), f"{tmp_path}/s{i}")
+    got = {r.number: r.v for r in chain.read_keyed_table(spark, table).collect()}
+    assert len(got) == 51 and got[5] == "new5" and got[55] == "new55" and got[7] == "v7"
