@@ -304,12 +304,12 @@ FROM l WHERE nonce - prev > 1
 """
 
 SENDER_SESSIONS_SQL = """
-WITH t AS (SELECT DISTINCT ON (hash) from_address, block_timestamp FROM tx_export),
+WITH t AS (SELECT DISTINCT ON (hash) hash, from_address, block_timestamp FROM tx_export),
 l AS (SELECT *, CASE WHEN lag(block_timestamp) OVER w IS NULL
                       OR epoch_us(block_timestamp) - epoch_us(lag(block_timestamp) OVER w) > 1800000000
                      THEN 1 ELSE 0 END AS nw
-      FROM t WINDOW w AS (PARTITION BY from_address ORDER BY block_timestamp)),
-s AS (SELECT *, SUM(nw) OVER (PARTITION BY from_address ORDER BY block_timestamp
+      FROM t WINDOW w AS (PARTITION BY from_address ORDER BY block_timestamp, hash)),
+s AS (SELECT *, SUM(nw) OVER (PARTITION BY from_address ORDER BY block_timestamp, hash
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM l)
 SELECT from_address, MIN(block_timestamp) AS session_start, MAX(block_timestamp) AS session_end,
        COUNT(*) AS transactions
