@@ -155,24 +155,32 @@ def base_fee_forecast(blocks: DataFrame, lags: int = 3) -> DataFrame:
     )
 
 
-def gas_price_anomalies(transactions: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Transactions whose gas price is far from the usual price of their block, without labels.
-
-    The score is a robust z-score of log gas price within the block: distance from the block
-    median over 1.4826 times the median absolute deviation (floored so identical prices do not
-    divide by zero). Blocks hold a bounded number of transactions, so per-block medians are
-    exact group aggregates. Returns flagged transactions with their score.
+def gas_price_anomalies(transactions: DataFrame, threshold: float = 3.5, min_block: int = 5) -> DataFrame:
+    """Transactions whose gas price is far from the usual price of their block and of their
+    hour, without labels.
+
+    Each score is a robust z-score of log gas price: distance from the median over 1.4826
+    times the median absolute deviation (floored so identical prices do not divide by zero).
+    Within a block (a bounded group) the medians are exact; within an hour they come from
+    mergeable quantile summaries, since an hour can hold very many transactions. A transaction
+    is flagged when its block score exceeds ``threshold`` (blocks of at least ``min_block``
+    priced transactions) or its hour score does.
     """
     txs = distinct_by_hash(transactions, ["block_hash", "block_number", "block_timestamp", "gas_price"]).where(
         F.col("gas_price") > 0
-    ).withColumn("_lg", F.log(F.col("gas_price").cast("double")))
-    med = txs.groupBy("block_hash").agg(F.median("_lg").alias("_med"), F.count(F.lit(1)).alias("_n"))
-    dev = txs.join(med, "block_hash").withColumn("_ad", F.abs(F.col("_lg") - F.col("_med")))
-    mad = dev.groupBy("block_hash").agg(F.median("_ad").alias("_mad"))
-    scored = dev.join(mad, "block_hash").withColumn(
-        "robust_z", F.col("_ad") / (F.lit(1.4826) * F.greatest(F.col("_mad"), F.lit(0.05)))
-    )
-    return scored.where((F.col("robust_z") > threshold) & (F.col("_n") >= 5)).select(
+    ).withColumn("_lg", F.log(F.col("gas_price").cast("double"))).withColumn(
+        "_hour", F.date_trunc("hour", "block_timestamp"))
+    floor = F.lit(0.05)
+    block_med = txs.groupBy("block_hash").agg(F.median("_lg").alias("_bmed"), F.count(F.lit(1)).alias("_n"))
+    hour_med = txs.groupBy("_hour").agg(F.percentile_approx("_lg", 0.5, 10000).alias("_hmed"))
+    dev = txs.join(block_med, "block_hash").join(hour_med, "_hour").withColumn(
+        "_bad", F.abs(F.col("_lg") - F.col("_bmed"))).withColumn("_had", F.abs(F.col("_lg") - F.col("_hmed")))
+    block_mad = dev.groupBy("block_hash").agg(F.median("_bad").alias("_bmad"))
+    hour_mad = dev.groupBy("_hour").agg(F.percentile_approx("_had", 0.5, 10000).alias("_hmad"))
+    scored = dev.join(block_mad, "block_hash").join(hour_mad, "_hour").select(
         "hash", "block_number", "block_timestamp", "gas_price",
-        F.exp("_med").alias("block_median_gas_price"), "robust_z",
+        F.exp("_bmed").alias("block_median_gas_price"),
+        F.when(F.col("_n") >= min_block, F.col("_bad") / (F.lit(1.4826) * F.greatest("_bmad", floor))).alias("robust_z"),
+        (F.col("_had") / (F.lit(1.4826) * F.greatest("_hmad", floor))).alias("hour_z"),
     )
+    return scored.where((F.col("robust_z") > threshold) | (F.col("hour_z") > threshold))
