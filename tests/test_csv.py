@@ -57,7 +57,7 @@ def reference_parse(lines, kind):
         if not file_name.startswith(csv_export.PREFIX[kind]):
             continue
         text = line[:-1] if line.endswith("\r") else line
-        if line_no == 1 and text.startswith("﻿"):
+        if line_no == 1 and text.startswith("\ufeff"):
             text = text[1:]
         if text == "" or text == header:
             continue
@@ -104,7 +104,7 @@ def test_dirty_lines(spark):
     iso = good.replace("2021-09-12 08:00:13 UTC", "2021-09-12T08:00:13Z")
     # Made-up shard lines for the test, several deliberately broken.
     items = [
-        ("blocks/a.csv", 1, "﻿" + header + "\r"),      # header behind a byte-order mark
+        ("blocks/a.csv", 1, "\ufeff" + header + "\r"),      # header behind a byte-order mark
         ("blocks/a.csv", 2, good + "\r"),                   # carriage return
         ("blocks/a.csv", 3, ""),                            # empty line: skipped
         ("blocks/a.csv", 4, iso),                           # the other timestamp form
