@@ -98,3 +98,13 @@ def test_failed_stream_stops_the_other(spark, folder, tmp_path):
     with pytest.raises(Exception):
         run_until_failure(spark, queries)
     assert not any(q.isActive for q in queries)
+
+
+def test_live_state_carries_across_micro_batches(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    messages = read_messages(spark, folder)
+    same(streams.live_transaction_stats(spark, folder, max_messages_per_batch=60),
+         reports.daily_transaction_stats(decode_topic(messages, "transaction")))
+    blocks = decode_topic(messages, "block").where(F.col("hash").isNotNull() & F.col("timestamp").isNotNull())
+    same(streams.live_block_metrics(spark, folder, max_messages_per_batch=5), reports.block_metrics(blocks))
+    same(streams.competing_blocks(spark, folder, max_messages_per_batch=5), live.competing_blocks(messages))
