@@ -161,9 +161,10 @@ def height_bucket(key: str = "number", heights: int = 10_000):
     return F.floor(F.col(key) / F.lit(heights)).cast("bigint")
 
 
-def create_keyed_table(rows: DataFrame, path: str, bucket) -> None:
-    """Store ``rows`` as a Parquet table partitioned by the bucket of its key."""
-    rows.withColumn(BUCKET, bucket).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def create_keyed_table(rows: DataFrame, path: str, bucket, mode: str = "errorifexists") -> None:
+    """Store ``rows`` as a Parquet table partitioned by the bucket of its key (an existing
+    ``path`` is an error unless ``mode`` says otherwise)."""
+    rows.withColumn(BUCKET, bucket).write.mode(mode).partitionBy(BUCKET).parquet(path)
 
 
 def read_keyed_table(spark, path: str) -> DataFrame:
@@ -175,7 +176,8 @@ def merge_into_table(spark, path: str, updates: DataFrame, key: str, bucket, sta
     """Upsert ``updates`` (one row per key) into the bucketed table at ``path`` in place.
 
     Only buckets that receive an update are read, merged and rewritten: the merged buckets are
-    first written to ``staging`` (a table cannot be overwritten while it is being read), then
+    first written to ``staging`` (a new folder; a table cannot be overwritten while it is being
+    read), then
     replace their partitions with a dynamic partition overwrite. Other buckets are untouched,
     and merging the same updates again leaves the table unchanged.
     """
@@ -186,7 +188,7 @@ def merge_into_table(spark, path: str, updates: DataFrame, key: str, bucket, sta
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(*touched))
     kept = current.join(tagged.select(key), on=key, how="left_anti").select(*current.columns)
     merged = kept.unionByName(tagged.select(*current.columns))
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
     (
         spark.read.parquet(staging).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)

@@ -70,14 +70,14 @@ def _encode(rows: DataFrame, stats: dict[str, DataFrame], prior: float, leave_on
 
 
 def tx_failure_model(transactions: DataFrame, split: dt.date | str, model_path: str | None = None,
-                     seed: int = 7) -> DataFrame:
+                     seed: int = 7, overwrite: bool = False) -> DataFrame:
     """Train on transactions dated before ``split`` to predict failure from pre-execution
     fields; score every transaction dated on or after it as ``(hash, p_fail)``.
 
     Receivers, senders and method selectors enter as smoothed failure rates and volumes learned
     from the training rows (target encoding by Spark aggregates); a gradient-boosted tree
     ensemble is fitted on those and the numeric fields. The fitted pipeline is saved to
-    ``model_path`` when given.
+    ``model_path`` when given (replacing an existing model only with ``overwrite``).
     """
     rows = failure_features(transactions)
     cut = utc_midnight(as_date(split))
@@ -90,9 +90,11 @@ def tx_failure_model(transactions: DataFrame, split: dt.date | str, model_path:
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)
     model = Pipeline(stages=[assembler, gbt]).fit(_encode(train, encodings, prior, leave_one_out=True))
     if model_path:
-        model.write().overwrite().save(model_path)
+        writer = model.write().overwrite() if overwrite else model.write()
+        writer.save(model_path)
         for key, table in encodings.items():
-            table.write.mode("overwrite").parquet(f"{model_path}_encodings/{key}")
+            table.write.mode("overwrite" if overwrite else "errorifexists").parquet(
+                f"{model_path}_encodings/{key}")
     scored = model.transform(_encode(score, encodings, prior, leave_one_out=False))
     return scored.select("hash", vector_to_array("probability")[1].alias("p_fail"))
 
