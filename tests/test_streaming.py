@@ -108,3 +108,24 @@ def test_live_state_carries_across_micro_batches(spark, data_root):
     blocks = decode_topic(messages, "block").where(F.col("hash").isNotNull() & F.col("timestamp").isNotNull())
     same(streams.live_block_metrics(spark, folder, max_messages_per_batch=5), reports.block_metrics(blocks))
     same(streams.competing_blocks(spark, folder, max_messages_per_batch=5), live.competing_blocks(messages))
+
+
+def test_streamed_merge_equals_batch_merge(spark, folder, tmp_path):
+    from ledgerlens.operators import chain
+    from ledgerlens.plans import messaging
+    from ledgerlens.sources.tables import read_blocks
+    from ledgerlens.streaming.topics import TopicSource, land_messages, read_topic_stream
+
+    table = f"{tmp_path}/blocks"
+    bucket = chain.height_bucket("number", 100)
+    chain.create_keyed_table(chain.one_block_per_height(read_blocks(spark, folder)), table, bucket)
+    source = TopicSource(format="files", path=f"{tmp_path}/topic")
+    land_messages(read_messages(spark, folder).where(F.col("topic") == "eth_blocks"), source.path,
+                  max_messages_per_file=4)
+    stream = read_topic_stream(spark, source, ["eth_blocks"], max_files_per_trigger=1)
+    q = streams.merge_stream(spark, stream, "block", table, "number", bucket, f"{tmp_path}/ck", f"{tmp_path}/work",
+                             trigger={"availableNow": True})
+    q.awaitTermination()
+    got = chain.read_keyed_table(spark, table)
+    same(got.select(*messaging.upsert_blocks_by_height(spark, folder).columns),
+         messaging.upsert_blocks_by_height(spark, folder))
