@@ -25,8 +25,8 @@ def transfer_edges(transactions: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(transactions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500, check_every: int = 5) -> DataFrame:
+def pagerank(transactions: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+             max_iter: int = 1000, check_every: int = 5) -> DataFrame:
     """PageRank with the given damping over the directed transfer graph (parallel edges
     counted, self-loops kept); rank lost at nodes without out-edges is spread evenly.
 
@@ -35,9 +35,10 @@ def pagerank(transactions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     the map side). Each iteration reads its input three times (ranks, contributions and the
     dangling mass), so every iteration is checkpointed: the plan stays one iteration deep and
     a lost executor recomputes one iteration only. Every ``check_every`` iterations the
-    largest change is measured; iteration stops
-    when the largest change of a rank, relative to the smallest rank, drops below ``tol``:
-    the distance to the fixed point is then below ``tol * damping / (1 - damping)`` relative.
+    total change is measured: with damping d the L1 distance to the fixed point is at most
+    d / (1 - d) times the L1 change of one iteration, so iteration stops once that bound is
+    below ``tol`` times the smallest rank, and then every rank is within ``tol`` relative of
+    the fixed point.
     """
     edges = transfer_edges(transactions)
     weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
@@ -67,9 +68,9 @@ def pagerank(transactions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         new = new.checkpoint()
         ranks = new.drop("old")
         if i % check_every == 0:
-            stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                             F.min("rank").alias("low")).first()
-            if stats["delta"] is None or stats["delta"] <= tol * stats["low"]:
+            if stats["delta"] is None or stats["delta"] * damping / (1 - damping) <= tol * stats["low"]:
                 break
     return ranks.select(F.col("node").alias("address"), "rank")
 
