@@ -1,4 +1,4 @@
 """DataFrame -> DataFrame operators: reports, checks, graph and model jobs.
 
-Every operator is lazy and distributed; none collects rows to the driver.
+Every operator is lazy and distributed; none collects rows to the Spark driver.
 """
