@@ -13,7 +13,8 @@ from pyspark.sql import Row
 from ledgerlens.schemas import BLOCK_SCHEMA, TRANSACTION_SCHEMA, required_for, schema_for
 from ledgerlens.sources import csv_export
 from ledgerlens.sources.tables import read_export_lines, read_transactions
-from tests.helpers import normalized
+from ledgerlens.plans import storage
+from tests.helpers import assert_same_rows, normalized
 
 INT = re.compile(r"^-?[0-9]+$")
 NUM = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -151,3 +152,12 @@ def test_command_line_runs_a_job(spark, small, tmp_path):
     from ledgerlens.__main__ import main
     main(["jobs.top_miners", small, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["miner", "total_block_reward"]
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+def test_csv_jobs_match_reference_sql(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    assert_same_rows(storage.csv_transactions(spark, folder), csv_export.csv_rows_sql("transaction"), folder)
+    assert_same_rows(storage.csv_blocks(spark, folder), csv_export.csv_rows_sql("block"), folder)
+    assert_same_rows(storage.csv_malformed_lines(spark, folder), csv_export.malformed_lines_sql(), folder)
+    assert_same_rows(storage.land_transactions_by_date(spark, folder), storage.land_transactions_by_date_sql(), folder)
