@@ -200,3 +200,27 @@ DECODE_MESSAGES_SQL = (
 )
 DECODED_TRANSACTIONS_SQL = f'SELECT {_columns("transaction")} FROM {decoded_topic_sql("transaction")}'
 DECODED_BLOCKS_SQL = f'SELECT {_columns("block")} FROM {decoded_topic_sql("block")}'
+
+
+def rejected_messages_sql() -> str:
+    """Reference SQL for the rejected messages of both topics, with the first reason."""
+    parts = []
+    for kind in ("transaction", "block"):
+        fields = schema_for(kind).fields
+        raw = {f.name: f"NULLIF(regexp_extract(v, '\"{f.name}\"\\s*:\\s*(\"[^\"]*\"|[-+0-9.eE]+)', 1), '')"
+               for f in fields}
+        typed = {f.name: _field_sql(f.name, f.dataType.simpleString()) for f in fields}
+        bad = " OR ".join(f"({raw[f.name]} IS NOT NULL AND {typed[f.name]} IS NULL)"
+                          for f in fields if f.dataType.simpleString() != "string")
+        missing = " OR ".join(f"{typed[c]} IS NULL" for c in required_for(kind))
+        parts.append(f"""
+SELECT topic, "partition", "offset", CAST(key AS VARCHAR) AS key, CASE
+  WHEN value IS NULL THEN 'null_payload'
+  WHEN NOT ok THEN 'not_json_object'
+  WHEN {bad} THEN 'bad_type'
+  WHEN {missing} THEN 'missing_required' END AS reason
+FROM (SELECT *, decode(value) AS v,
+             CASE WHEN coalesce(json_valid(decode(value)), false)
+                  THEN json_type(decode(value)::JSON) = 'OBJECT' ELSE false END AS ok
+      FROM topic_messages WHERE topic = '{TOPIC_OF[kind]}')""")
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE reason IS NOT NULL"

@@ -12,7 +12,7 @@ from ledgerlens.plans import messaging
 from ledgerlens.schemas import BLOCK_SCHEMA, MESSAGE_SCHEMA, TRANSACTION_SCHEMA
 from ledgerlens.sources import messages as msg
 from ledgerlens.sources.tables import read_blocks, read_messages, read_transactions
-from tests.helpers import normalized
+from tests.helpers import assert_same_rows, normalized
 
 
 def test_encode_decode_round_trip(spark, odd):
@@ -83,3 +83,7 @@ def test_rejects_job_matches_operator(spark, data_root):
     _, _, rejected = msg.decode_with_rejects(read_messages(spark, folder))
     assert normalized(stored.collect()) == normalized(rejected.collect())
     assert stored.count() > 0
+
+
+def test_rejects_match_reference_sql(spark, odd):
+    assert_same_rows(messaging.decode_messages_with_rejects(spark, odd), msg.rejected_messages_sql(), odd)
