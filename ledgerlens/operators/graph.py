@@ -136,3 +136,21 @@ def fund_trace(transactions: DataFrame, seed: str | None = None, max_hops: int =
     return reached.where(F.col("hops") > 0).groupBy("addr").agg(
         F.min("hops").cast("int").alias("hops"), F.min("t").alias("first_arrival")
     ).withColumnRenamed("addr", "address")
+
+
+# Reference SQL (DuckDB) over view tx_export, used by the tests: three explicit hops.
+FUND_TRACE_SQL = """
+WITH e AS (
+  SELECT lower(from_address) AS src, lower(to_address) AS dst, block_timestamp AS t
+  FROM (SELECT DISTINCT ON (hash) * FROM tx_export)
+  WHERE receipt_status = 1 AND value > 0 AND to_address IS NOT NULL),
+seed AS (
+  SELECT lower(from_address) AS a FROM (SELECT DISTINCT ON (hash) * FROM tx_export)
+  GROUP BY 1 ORDER BY COUNT(*) DESC, a LIMIT 1),
+h1 AS (SELECT e.dst AS a, MIN(e.t) AS t FROM e JOIN seed ON e.src = seed.a GROUP BY 1),
+h2 AS (SELECT e.dst AS a, MIN(e.t) AS t FROM e JOIN h1 ON e.src = h1.a AND e.t >= h1.t GROUP BY 1),
+h3 AS (SELECT e.dst AS a, MIN(e.t) AS t FROM e JOIN h2 ON e.src = h2.a AND e.t >= h2.t GROUP BY 1),
+allh AS (SELECT a, 1 AS hops, t FROM h1 UNION ALL SELECT a, 2, t FROM h2 UNION ALL SELECT a, 3, t FROM h3)
+SELECT a AS address, CAST(MIN(hops) AS INTEGER) AS hops, MIN(t) AS first_arrival
+FROM allh WHERE a NOT IN (SELECT a FROM seed) GROUP BY a
+"""

@@ -12,7 +12,9 @@ import pyspark.sql.functions as F
 import pytest
 
 from ledgerlens.operators import graph
+from ledgerlens.plans import models
 from ledgerlens.sources.tables import read_transactions
+from tests.helpers import assert_same_rows
 
 
 def _edges_df(spark, edges):
@@ -119,3 +121,7 @@ def test_graph_jobs_on_tables(spark, small):
     comps = graph.connected_components(tx)
     roots = comps.where(F.col("address") == F.col("component")).select("address")
     assert comps.select("component").distinct().subtract(roots).count() == 0
+
+
+def test_fund_trace_matches_reference_sql(spark, odd):
+    assert_same_rows(models.fund_trace(spark, odd), graph.FUND_TRACE_SQL, odd)
