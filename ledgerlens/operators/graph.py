@@ -154,3 +154,15 @@ allh AS (SELECT a, 1 AS hops, t FROM h1 UNION ALL SELECT a, 2, t FROM h2 UNION A
 SELECT a AS address, CAST(MIN(hops) AS INTEGER) AS hops, MIN(t) AS first_arrival
 FROM allh WHERE a NOT IN (SELECT a FROM seed) GROUP BY a
 """
+
+# Reference SQL (DuckDB) over view tx_export, used by the tests on small tables: a recursive
+# query that spreads every label through the undirected graph (it enumerates node-label pairs,
+# so it suits test-sized tables only), keeping the smallest label per node.
+ADDRESS_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT lower(from_address) AS a, lower(to_address) AS b
+  FROM (SELECT DISTINCT ON (hash) * FROM tx_export) WHERE receipt_status = 1 AND to_address IS NOT NULL),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+r(node, label) AS (SELECT a, a FROM u UNION SELECT u.b, r.label FROM r JOIN u ON u.a = r.node)
+SELECT node AS address, MIN(label) AS component FROM r GROUP BY node
+"""

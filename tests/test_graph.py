@@ -125,3 +125,7 @@ def test_graph_jobs_on_tables(spark, small):
 
 def test_fund_trace_matches_reference_sql(spark, odd):
     assert_same_rows(models.fund_trace(spark, odd), graph.FUND_TRACE_SQL, odd)
+
+
+def test_components_match_reference_sql(spark, odd):
+    assert_same_rows(models.address_components(spark, odd), graph.ADDRESS_COMPONENTS_SQL, odd)
