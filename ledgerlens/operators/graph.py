@@ -75,31 +75,44 @@ def pagerank(transactions: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     return ranks.select(F.col("node").alias("address"), "rank")
 
 
-def connected_components(transactions: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Per address, the smallest address of its component in the undirected transfer graph.
-
-    Each round takes the smallest label among a node and its neighbours, then jumps every
-    label to its own label's label (path shortening), so long paths shrink geometrically.
+def link_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of the undirected links ``a, b``: the smallest node
+    that a path of links joins it to.
+
+    Each round hangs every node's larger neighbours, then its smaller ones, on the smallest node
+    among its neighbours and itself. Both steps keep components as they are; once a round changes
+    nothing, every node hangs on its component's smallest node. Links to a component's centre are
+    many, but each step only joins them with that centre's one minimum, and adaptive execution
+    splits such a join.
     """
-    edges = transfer_edges(transactions)
-    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))) \
-        .distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = both.join(labels.select(F.col("node").alias("dst"), "label"), "dst") \
-            .groupBy("src").agg(F.min("label").alias("m"))
-        stepped = labels.join(neighbour_min.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("m", F.col("label"))).alias("label")
-        )
-        jumped = stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels.select(F.col("node").alias("address"), F.col("label").alias("component"))
+
+    def hung(edges: DataFrame, larger: bool) -> DataFrame:
+        lowest = edges.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        moved = edges.join(lowest, "a")
+        if larger:
+            found = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        else:
+            found = moved.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        return found.where("a != b").distinct()
+
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    down = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before, now = None, state(down)
+    while now != before:
+        both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        down = hung(hung(both, larger=True), larger=False).checkpoint()
+        before, now = now, state(down)
+    return nodes.join(down.withColumnsRenamed({"a": "node", "b": "root"}), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component"))
+
+
+def connected_components(transactions: DataFrame) -> DataFrame:
+    """Per address, the smallest address of its component in the undirected transfer graph."""
+    links = transfer_edges(transactions).select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct()
+    return link_components(links).withColumnRenamed("node", "address")
 
 
 def top_sender(transactions: DataFrame) -> DataFrame:

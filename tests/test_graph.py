@@ -129,3 +129,10 @@ def test_fund_trace_matches_reference_sql(spark, odd):
 
 def test_components_match_reference_sql(spark, odd):
     assert_same_rows(models.address_components(spark, odd), graph.ADDRESS_COMPONENTS_SQL, odd)
+
+
+def test_components_of_a_long_chain_with_random_names(spark):
+    names = [f"{x:06d}" for x in random.Random(5).sample(range(10**6), 2000)]
+    links = spark.createDataFrame([*zip(names, names[1:], strict=False), ("x", "x")], "a string, b string")
+    got = {r.node: r.component for r in graph.link_components(links).collect()}
+    assert got == {x: min(names) for x in names} | {"x": "x"}
