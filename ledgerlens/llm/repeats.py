@@ -10,18 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import read_documents, store, text_or_empty
+from ledgerlens.llm.common import read_documents, store, tasks_for, text_or_empty
 from ledgerlens.llm.hashing import mix_bits
 from ledgerlens.llm.suffixes import suffix_array
 
 #: Bytes of a string that must not occur twice, and of the part that places it.
-WIDTH, CORE = 400, 200
+WIDTH, CORE = 400, 240
 #: Bytes that one suffix array covers. Anchors with more text are shared out by single windows.
 SHARE = 200_000
 #: Bytes of a text that are hashed at a time.
@@ -58,9 +59,10 @@ def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(right[:count], left[size - 1 : size - 1 + count])
 
 
-def cut_pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end of the window starts of each piece, its anchor's hash, and its own."""
-    found = [np.zeros((0, 4), np.int64)]
+def cut_pieces(text: bytes) -> tuple[np.ndarray, ...]:
+    """Begin and end of the window starts of each piece, the hashes of its anchor and of the whole
+    piece, and where the anchor begins."""
+    found = [np.zeros((0, 5), np.int64)]
     for offset in range(0, len(text) - WIDTH + 1, STRETCH):
         data = np.frombuffer(text, np.uint8)[offset : offset + STRETCH + WIDTH - 1]
         cores = part_hashes(data, CORE)
@@ -73,7 +75,7 @@ def cut_pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
         # Windows of a piece hold its anchor, so its first and last window cover it without a gap.
         starts = part_hashes(data, WIDTH)
         own = mix_bits(mix_bits(starts[begins] + (ends - begins).astype(np.uint64)) + starts[ends - 1]) ^ mix_bits((anchors - begins).astype(np.uint64))
-        found.append(np.stack([begins + offset, ends + offset, cores[anchors].view(np.int64), own.view(np.int64)], 1))
+        found.append(np.stack([begins + offset, ends + offset, cores[anchors].view(np.int64), own.view(np.int64), anchors + offset], 1))
     return tuple(np.concatenate(found).T)
 
 
@@ -97,9 +99,10 @@ def list_pieces(docs: DataFrame) -> DataFrame:
 
 
 def send_pieces(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """``anchor, piece, text``: each different piece with one of ``anchors``, and a few more.
+    """``anchor, piece, text, core``: each different piece with one of ``anchors``.
 
-    A bitmap of fixed size tells the tasks which to send.
+    ``core`` is the anchor's place in the piece. A bitmap of fixed size tells the tasks which pieces
+    to send, and a join drops the few that are too much.
     """
     slots = anchors.select(F.pmod("anchor", F.lit(FILTER_BITS)).alias("slot"))
     pages = slots.groupBy(F.floor(F.col("slot") / 32768).alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
@@ -114,20 +117,20 @@ def send_pieces(docs: DataFrame, anchors: DataFrame) -> DataFrame:
             rows = {}
             for value in batch.column(1).to_pylist():
                 text = value.encode("utf-8", "surrogatepass")
-                begins, ends, anchors, pieces = cut_pieces(text)
+                begins, ends, anchors, pieces, cores = cut_pieces(text)
                 slots = anchors % FILTER_BITS
                 for k in np.flatnonzero(wanted[slots >> 3] >> (slots & 7).astype(np.uint8) & 1):
-                    rows[int(anchors[k]), int(pieces[k])] = text[begins[k] : ends[k] + WIDTH - 1]
-            keys = list(zip(*rows, strict=True)) if rows else [[], []]
-            yield pa.record_batch([pa.array(keys[0], pa.int64()), pa.array(keys[1], pa.int64()), pa.array(rows.values(), pa.binary())], ["anchor", "piece", "text"])
+                    rows[int(anchors[k]), int(pieces[k])] = (text[begins[k] : ends[k] + WIDTH - 1], int(cores[k] - begins[k]))
+            columns = list(zip(*((*key, *value) for key, value in rows.items()), strict=True)) if rows else [[]] * 4
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "piece", "text", "core"])
 
-    sent = docs.mapInArrow(send, "anchor long, piece long, text binary").join(anchors, "anchor")
+    sent = docs.mapInArrow(send, "anchor long, piece long, text binary, core int").join(anchors, "anchor")
     return sent.dropDuplicates(["anchor", "piece"])
 
 
-def _ranges(starts: list[int]) -> list[dict]:
-    """Consecutive numbers as ranges."""
-    at = np.unique(np.array(starts, np.int64))
+def _ranges(at: np.ndarray) -> list[dict]:
+    """Rising numbers as ranges of consecutive ones."""
     cut = np.flatnonzero(np.diff(at) > 1)
     return [{"low": int(a), "high": int(b) + 1} for a, b in zip(at[np.append(0, cut + 1)], at[np.append(cut, len(at) - 1)], strict=True)]
 
@@ -138,27 +141,30 @@ RANGES = "anchor long, piece long, ranges array<struct<low: int, high: int>>"
 def compare_pieces(pieces: DataFrame) -> DataFrame:
     """The window starts of each piece whose window is also in another place of these pieces."""
 
-    def compare(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        text = b"".join(x for _, _, x in rows)
-        lengths = np.array([len(x) for _, _, x in rows])
+    def compare(rows: list[tuple[int, int, bytes, int]]) -> pa.RecordBatch:
+        # Every window holds its whole anchor, and only equal anchors can be in equal windows, so
+        # one byte that UTF-8 never has stands for them while sorting.
+        short = [text[:core] + b"\xff" + text[core + CORE :] for _, _, text, core in rows]
+        lengths = np.array(list(map(len, short)))
         firsts = np.cumsum(lengths) - lengths
-        # Only windows inside one piece count.
-        whole = np.ones(len(text), bool)
-        for first, length in zip(firsts, lengths, strict=True):
-            whole[first + length - WIDTH + 1 : first + length] = False
-        order = np.array(suffix_array(text))
-        order = order[whole[order]]
-        same = [text[a : a + WIDTH] == text[b : b + WIDTH] for a, b in zip(order[:-1].tolist(), order[1:].tolist(), strict=True)]
-        same = np.array([False, *same, False])
-        repeated = order[same[1:] | same[:-1]]
-        owner = np.searchsorted(firsts, repeated, "right") - 1
-        out = [(rows[k][0], rows[k][1], _ranges(repeated[owner == k] - firsts[k])) for k in np.unique(owner)]
+        order = np.array(suffix_array(b"".join(short)))
+        owners = np.searchsorted(firsts, order, "right") - 1
+        starts = order - firsts[owners]
+        whole = starts <= np.array([len(row[2]) - WIDTH for row in rows])[owners]
+        owners, starts = owners[whole], starts[whole]
+        windows = [rows[k][2][at : at + WIDTH] for k, at in zip(owners.tolist(), starts.tolist(), strict=True)]
+        same = np.array([False, *map(eq, windows, windows[1:]), False])
+        repeated = same[1:] | same[:-1]
+        owners, starts = owners[repeated], starts[repeated]
+        order = np.lexsort([starts, owners])
+        kept, cuts = np.unique(owners[order], return_index=True)
+        out = [(*rows[k][:2], _ranges(x)) for k, x in zip(kept, np.split(starts[order], cuts[1:]), strict=False)]
         kinds = [pa.int64(), pa.int64(), pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))]
         columns = list(zip(*out, strict=True)) if out else [[]] * 3
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "piece", "ranges"])
 
     def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, bytes]] = []
+        rows: list[tuple[int, int, bytes, int]] = []
         size = 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
@@ -170,7 +176,8 @@ def compare_pieces(pieces: DataFrame) -> DataFrame:
         if rows:
             yield compare(rows)
 
-    ordered = pieces.select("anchor", "piece", "text").repartition("anchor").sortWithinPartitions("anchor", "piece")
+    tasks = tasks_for(pieces.sparkSession)
+    ordered = pieces.select("anchor", "piece", "text", "core").repartition(tasks, "anchor").sortWithinPartitions("anchor", "piece")
     return ordered.mapInArrow(share_out, RANGES)
 
 
