@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,6 +64,22 @@ def cells(elements: np.ndarray, level: int) -> np.ndarray:
     return mix_bits(np.bitwise_xor.reduceat(elements[order], firsts) + mix_bits(filled + size))
 
 
+def bit_sketch(elements: np.ndarray) -> bytes:
+    """The parity of how many elements fall to each bit, with at least two bits for an element."""
+    bits = SMALL << 2 * band(len(elements)) + 2
+    return np.packbits(np.bincount((mix_bits(elements) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """A lower bound for the size of two sets' symmetric difference, from their bit sketches.
+
+    Sketches of different bands are compared at the length of the shorter.
+    """
+    size = min(len(one), len(other))
+    folded = [np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, size)) for x in (one, other)]
+    return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
+
+
 def signatures(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Cell values of which sets similar to this one have at least one.
 
@@ -79,7 +96,7 @@ def signatures(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-SURVEY = "doc_id long, mark long, n_shingles long, key long, n long"
+SURVEY = "doc_id long, mark long, n_shingles long, key long, n long, sketch binary"
 
 
 def row_mark(doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -90,23 +107,24 @@ def row_mark(doc_id: str = "doc_id", text: str = "text") -> Column:
 def survey(docs: DataFrame) -> DataFrame:
     """Name each document's set, and count cell values that many documents share.
 
-    A row has either a document's ``doc_id, mark, n_shingles, key``, or in ``key, n`` a cell value
+    A row has either a document's ``doc_id, mark, n_shingles, key, sketch``, or in ``key, n`` a cell value
     and how many different sets of one batch have it, where these are more than a few.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "mark", "n_shingles", "key", "n"]
+        names = ["doc_id", "mark", "n_shingles", "key", "n", "sketch"]
         for batch in batches:
             sets = [shingle_set(x) for x in batch.column(2).to_pylist()]
             keys = [set_key(x) for x in sets]
             sizes = pa.array(map(len, sets), pa.int64())
-            yield pa.record_batch([*batch.columns[:2], sizes, pa.array(keys, pa.int64()), pa.nulls(len(sets), pa.int64())], names)
+            sketches = pa.array(map(bit_sketch, sets), pa.binary())
+            yield pa.record_batch([*batch.columns[:2], sizes, pa.array(keys, pa.int64()), pa.nulls(len(sets), pa.int64()), sketches], names)
             different = [x for key, x in dict(zip(keys, sets, strict=True)).items() if key]
             if different:
                 values, counts = np.unique(np.concatenate([cells(x, band(len(x))) for x in different]), return_counts=True)
                 many = counts > 1 + len(different) // (2 * RARE)
                 blank = pa.nulls(int(many.sum()), pa.int64())
-                yield pa.record_batch([blank, blank, blank, pa.array(values[many].view(np.int64)), pa.array(counts[many])], names)
+                yield pa.record_batch([blank, blank, blank, pa.array(values[many].view(np.int64)), pa.array(counts[many]), pa.nulls(len(blank), pa.binary())], names)
 
     rows = docs.select("doc_id", row_mark().alias("mark"), text_or_empty().alias("text"))
     return rows.mapInArrow(measure, SURVEY)
@@ -140,6 +158,21 @@ def meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return beside.select("cell", "key", "size", F.col("lowest.key").alias("first"), F.col("lowest.size").alias("first_size"))
 
 
+def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose bit sketches don't rule out a similarity of 3/4.
+
+    Sets that similar differ in at most a seventh of their summed sizes.
+    """
+
+    @F.pandas_udf("boolean")
+    def close(of_a: pd.Series, of_b: pd.Series, size: pd.Series) -> pd.Series:
+        return pd.Series([7 * least_difference(a, b) <= n for a, b, n in zip(of_a, of_b, size, strict=True)], dtype=bool)
+
+    one, other = (sketches.toDF(x, f"size_{x}", f"of_{x}") for x in "ab")
+    both = pairs.join(one, "a").join(other, "b")
+    return both.where(close("of_a", "of_b", F.col("size_a") + F.col("size_b"))).select("a", "b")
+
+
 def wanted_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """``key, elements``, once for each set in ``pairs`` and for a few more.
 
@@ -180,7 +213,8 @@ def link_similar(docs: DataFrame) -> DataFrame:
     without words are linked with nothing; null ids are never the smallest unless all are null.
     """
     surveyed = store(survey(docs), "similar-survey")
-    members = surveyed.where("n IS NULL").drop("n")
+    members = surveyed.where("n IS NULL").drop("n", "sketch")
+    sketches = store(surveyed.where("n IS NULL AND key != 0").select("key", "n_shingles", "sketch").dropDuplicates(["key"]), "similar-sketches")
     # At most RARE times the mean size of a set can be this frequent.
     frequent = surveyed.where("n IS NOT NULL").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > members.count() / RARE)
     common = np.sort(np.array([x.key for x in frequent.collect()], np.int64).view(np.uint64))
@@ -188,7 +222,8 @@ def link_similar(docs: DataFrame) -> DataFrame:
     met = store(meetings(docs, common), "similar-cells")
     close = "3 * greatest({0}, {1}) <= 4 * least({0}, {1})".format
     # Compare each set with the first of its cell: this joins most groups of near copies.
-    pairs = store(met.where("first < key").where(close("size", "first_size")).select(F.col("first").alias("a"), F.col("key").alias("b")).distinct(), "similar-pairs")
+    pairs = met.where("first < key").where(close("size", "first_size")).select(F.col("first").alias("a"), F.col("key").alias("b")).distinct()
+    pairs = store(plausible(pairs, sketches), "similar-pairs")
     links = store(verify(pairs, wanted_sets(docs, pairs)), "similar-links")
     # Then compare all that share a cell and aren't in one component yet.
     roots = link_components(links)
@@ -199,7 +234,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     others = apart.toDF("cell", "other", "other_size", "other_root")
     rest = apart.join(others, "cell").where("root < other_root").where(close("size", "other_size"))
     rest = rest.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-    rest = store(rest.join(pairs, ["a", "b"], "left_anti"), "similar-rest")
+    rest = store(plausible(rest.join(pairs, ["a", "b"], "left_anti"), sketches), "similar-rest")
     if not rest.isEmpty():
         links = links.unionByName(store(verify(rest, wanted_sets(docs, rest)), "similar-more-links"))
         roots = link_components(links)
