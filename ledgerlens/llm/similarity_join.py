@@ -57,7 +57,7 @@ def cells(elements: np.ndarray, level: int) -> np.ndarray:
     """The values of a sketch's filled cells, each marked with its band and place."""
     if level == 0:
         return mix_bits(elements)
-    size = np.uint64(SMALL << 2 * level)
+    size = np.uint64(SMALL << 2 * level + 2)
     places = mix_bits(elements + np.uint64(level)) % size
     order = np.argsort(places)
     filled, firsts = np.unique(places[order], return_index=True)
@@ -133,8 +133,8 @@ def survey(docs: DataFrame) -> DataFrame:
 def meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """``cell, key, size``: the cell values that different sets share, with these sets.
 
-    One window orders the sets of a cell value; copies of a set were merged in each task, and of
-    the rest only the first stays.
+    ``first`` is the smallest set of the cell value. Copies of a set were merged in each task, and
+    of the rest only one stays.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,13 +149,14 @@ def meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
             yield pa.record_batch([pa.array(values), pa.array(keys), pa.array(sizes)], ["cell", "key", "size"])
 
     signed = docs.select(text_or_empty().alias("text")).mapInArrow(sign, "cell long, key long, size int")
-    order = Window.partitionBy("cell").orderBy("key")
-    new = F.lag("key").over(order)
-    lowest = F.first(F.struct("key", "size")).over(order)
-    highest = F.max("key").over(Window.partitionBy("cell"))
-    beside = signed.withColumns({"before": new, "lowest": lowest, "highest": highest})
-    beside = beside.where("lowest.key < highest AND (before IS NULL OR before != key)")
-    return beside.select("cell", "key", "size", F.col("lowest.key").alias("first"), F.col("lowest.size").alias("first_size"))
+    order = Window.partitionBy("cell").orderBy("size", "key")
+    whole = Window.partitionBy("cell")
+    beside = signed.withColumns({
+        "before": F.lag("key").over(order), "first": F.first(F.struct("key", "size")).over(order),
+        "low": F.min("key").over(whole), "high": F.max("key").over(whole),
+    })
+    beside = beside.where("low < high AND (before IS NULL OR before != key)")
+    return beside.select("cell", "key", "size", F.col("first.key").alias("first"), F.col("first.size").alias("first_size"))
 
 
 def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -221,8 +222,10 @@ def link_similar(docs: DataFrame) -> DataFrame:
 
     met = store(meetings(docs, common), "similar-cells")
     close = "3 * greatest({0}, {1}) <= 4 * least({0}, {1})".format
-    # Compare each set with the first of its cell: this joins most groups of near copies.
-    pairs = met.where("first < key").where(close("size", "first_size")).select(F.col("first").alias("a"), F.col("key").alias("b")).distinct()
+    # Compare each set with the smallest of its cell. Of sets that have a passage in common, the
+    # smallest has the least besides, so this joins most groups.
+    pairs = met.where("first != key").where(close("size", "first_size"))
+    pairs = pairs.select(F.least("first", "key").alias("a"), F.greatest("first", "key").alias("b")).distinct()
     pairs = store(plausible(pairs, sketches), "similar-pairs")
     links = store(verify(pairs, wanted_sets(docs, pairs)), "similar-links")
     # Then compare all that share a cell and aren't in one component yet.
