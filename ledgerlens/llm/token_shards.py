@@ -67,7 +67,7 @@ def write_shards(
             yield shard()
 
     rows = docs.select("doc_id", text_or_empty().alias("text"))
-    ordered = rows.repartitionByRange(tasks_for(docs.sparkSession), "doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = rows.repartitionByRange(tasks_for(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(pack, SHARD_SCHEMA).write.parquet(path)
 
 
