@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A 32-byte hash: 0x and 64 hex digits, either case.
-HASH_PATTERN = r"^0x[0-9a-fA-F]{64}$"
+HASH_PATTERN = r"^0x[0-9a-fA-F]{64}\z"
 # A 20-byte address: 0x and 40 hex digits, either case.
-ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}$"
+ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}\z"
 
 
 def is_hash(c: Column | str) -> Column:

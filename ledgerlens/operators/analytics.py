@@ -220,9 +220,11 @@ def method_selector(input_col: str = "input") -> F.Column:
 
 def method_selector_counts(transactions: DataFrame) -> DataFrame:
     """Per UTC day and method selector (NULL for plain transfers): calls and failures."""
-    txs = distinct_by_hash(transactions, ["block_timestamp", "input", "receipt_status"])
+    # Only the selector of the call data goes through the shuffle.
+    called = transactions.withColumn("input", method_selector())
+    txs = distinct_by_hash(called, ["block_timestamp", "input", "receipt_status"])
     return txs.groupBy(
-        utc_date("block_timestamp").alias("tx_date"), method_selector().alias("selector")
+        utc_date("block_timestamp").alias("tx_date"), F.col("input").alias("selector")
     ).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count(F.when(F.col("receipt_status") == 0, 1)).alias("failed"),
@@ -231,13 +233,14 @@ def method_selector_counts(transactions: DataFrame) -> DataFrame:
 
 def contract_creations_daily(transactions: DataFrame) -> DataFrame:
     """Per UTC day: successful contract creations, distinct creators and mean code size in bytes."""
+    sized = transactions.withColumn("input_length", F.length("input"))
     txs = distinct_by_hash(
-        transactions, ["block_timestamp", "receipt_contract_address", "receipt_status", "from_address", "input"]
+        sized, ["block_timestamp", "receipt_contract_address", "receipt_status", "from_address", "input_length"]
     ).where(F.col("receipt_contract_address").isNotNull() & (F.col("receipt_status") == 1))
     return txs.groupBy(utc_date("block_timestamp").alias("tx_date")).agg(
         F.count(F.lit(1)).alias("creations"),
         F.countDistinct(lower_address("from_address")).alias("creators"),
-        F.avg((F.length("input") - 2) / 2.0).alias("mean_input_bytes"),
+        F.avg((F.col("input_length") - 2) / 2.0).alias("mean_input_bytes"),
     )
 
 

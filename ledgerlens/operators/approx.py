@@ -15,8 +15,10 @@ from ledgerlens.operators.common import distinct_by_hash, lower_address
 def approx_daily_active_senders(transactions: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Per UTC day: exact distinct transactions and a HyperLogLog++ estimate of distinct
     senders (lower-cased) with the given relative standard deviation."""
-    return transactions.groupBy(utc_date("block_timestamp").alias("tx_date")).agg(
-        F.countDistinct("hash").alias("transactions"),
+    # With copies dropped first, a day has one sketch for each task instead of one for each row.
+    txs = distinct_by_hash(transactions, ["block_timestamp", "from_address"])
+    return txs.groupBy(utc_date("block_timestamp").alias("tx_date")).agg(
+        F.count(F.lit(1)).alias("transactions"),
         F.approx_count_distinct(lower_address("from_address"), relative_sd).alias("est_senders"),
     )
 

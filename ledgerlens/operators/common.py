@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 def distinct_by_hash(df: DataFrame, columns: list[str] | None = None, key: str = "hash") -> DataFrame:
     """One row per ``key``, keeping only ``columns``.
 
-    Rows sharing a hash are identical copies, so any row of a hash will do. Pruning columns
-    before the de-duplication keeps the shuffle narrow; the partial aggregate drops local
-    copies before anything is shuffled.
+    Rows sharing a hash are identical copies, so distinct rows have distinct hashes. The optimizer
+    moves later filters on any of the columns below ``distinct`` and into the scan, the shuffle
+    carries only what is kept, and local copies are dropped before it.
     """
     if columns is not None:
-        keep = list(dict.fromkeys([key, *columns]))
-        df = df.select(*keep)
+        return df.select(*dict.fromkeys([key, *columns])).distinct()
     return df.dropDuplicates([key])
 
 

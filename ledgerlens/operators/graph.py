@@ -35,10 +35,9 @@ def pagerank(transactions: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     the map side). Each iteration reads its input three times (ranks, contributions and the
     dangling mass), so every iteration is checkpointed: the plan stays one iteration deep and
     a lost executor recomputes one iteration only. Every ``check_every`` iterations the
-    total change is measured: with damping d the L1 distance to the fixed point is at most
-    d / (1 - d) times the L1 change of one iteration, so iteration stops once that bound is
-    below ``tol`` times the smallest rank, and then every rank is within ``tol`` relative of
-    the fixed point.
+    largest relative change of any rank is measured, and iteration stops once it is below
+    ``tol`` times (1 - d) / d for damping d, so that the changes still to come add up to about
+    ``tol`` of each rank. Ranks that haven't settled after ``max_iter`` iterations are an error.
     """
     edges = transfer_edges(transactions)
     weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
@@ -68,10 +67,11 @@ def pagerank(transactions: DataFrame, damping: float = 0.85, tol: float = 1e-7,
         new = new.checkpoint()
         ranks = new.drop("old")
         if i % check_every == 0:
-            stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                            F.min("rank").alias("low")).first()
-            if stats["delta"] is None or stats["delta"] * damping / (1 - damping) <= tol * stats["low"]:
+            change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+            if change * damping / (1 - damping) <= tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} iterations")
     return ranks.select(F.col("node").alias("address"), "rank")
 
 

@@ -60,8 +60,33 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def decode_struct(kind: str, value: Column | str = "value") -> Column:
-    """The payload parsed into the typed row of ``kind`` (a struct)."""
-    return F.from_json(payload_text(value), schema_for(kind), DECODE_OPTIONS)
+    """The payload parsed into the typed row of ``kind`` (a struct); all NULL unless the payload is
+    exactly one JSON object."""
+    text = F.when(is_one_object(payload_text(value)), payload_text(value))
+    return typed_struct(kind, F.from_json(text, schema_for(kind), DECODE_OPTIONS), F.from_json(text, _raw_schema(kind), DECODE_OPTIONS))
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a text is one JSON object with nothing behind it.
+
+    The parser stops after the first value, so the text must also hold up inside a list, as its
+    only element, and inside an object, with another field behind it.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"e":1}')), "v string, e int")["e"] == 1
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone & inside, F.lit(False))
+
+
+def typed_struct(kind: str, typed: Column, raw: Column) -> Column:
+    """The typed parse, with integers written like ``3.5E10`` taken from the same fields' text."""
+    fields = []
+    for field in schema_for(kind).fields:
+        value = typed.getField(field.name)
+        if isinstance(field.dataType, T.LongType):
+            exact = raw.getField(field.name).try_cast("decimal(38,10)")
+            value = F.coalesce(value, F.when(exact == F.floor(exact), exact.try_cast("long")))
+        fields.append(value.alias(field.name))
+    return F.struct(*fields)
 
 
 def decode_payload(messages: DataFrame, kind: str, keep: list[str] | None = None) -> DataFrame:
@@ -92,7 +117,9 @@ def parsed_columns(df: DataFrame, kind: str, when: Column | None = None) -> Data
     raw = F.from_json(text, _raw_schema(kind), DECODE_OPTIONS)
     if when is not None:
         typed, raw = F.when(when, typed), F.when(when, raw)
-    return df.withColumn(f"_typed_{kind}", typed).withColumn(f"_raw_{kind}", raw)
+    parsed = df.withColumn(f"_typed_{kind}", typed).withColumn(f"_raw_{kind}", raw)
+    whole = typed_struct(kind, F.col(f"_typed_{kind}"), F.col(f"_raw_{kind}"))
+    return parsed.withColumn(f"_typed_{kind}", whole)
 
 
 def reason_from_parsed(kind: str) -> Column:
@@ -110,10 +137,9 @@ def reason_from_parsed(kind: str) -> Column:
     missing = F.lit(False)
     for f in required_for(kind):
         missing = missing | typed.getField(f).isNull()
-    is_object = F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
     return (
         F.when(F.col("value").isNull(), "null_payload")
-        .when(~is_object, "not_json_object")
+        .when(~is_one_object(text), "not_json_object")
         .when(bad_type, "bad_type")
         .when(missing, "missing_required")
     )

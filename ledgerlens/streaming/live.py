@@ -175,18 +175,6 @@ def dedupe_deliveries(messages: DataFrame, horizon_seconds: int = 600) -> DataFr
     )
 
 
-def dedupe_deliveries_stream(stream: DataFrame, horizon_seconds: int = 600) -> DataFrame:
-    """Streaming form: drop a message when the same topic, key and payload was seen within the
-    horizon; the state of a message is dropped once broker time passes the horizon."""
-    cols = ["topic", "partition", "offset", "key", "value"]
-    keyed = stream.withColumn("_digest", F.sha2(F.col("value"), 256))
-    with_payload = keyed.where(F.col("value").isNotNull()).withWatermark(
-        "timestamp", f"{horizon_seconds} seconds"
-    ).dropDuplicatesWithinWatermark(["topic", "key", "_digest"])
-    without_payload = stream.where(F.col("value").isNull())
-    return with_payload.select(*cols).unionByName(without_payload.select(*cols))
-
-
 # Reference SQL (DuckDB) over view topic_messages, used by the tests.
 
 def _sql_sources():

@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from ledgerlens.schemas import BLOCK_SCHEMA, TRANSACTION_SCHEMA, required_for, schema_for
 from ledgerlens.sources import csv_export
@@ -161,3 +162,9 @@ def test_csv_jobs_match_reference_sql(spark, data_root, folder_name):
     assert_same_rows(storage.csv_blocks(spark, folder), csv_export.csv_rows_sql("block"), folder)
     assert_same_rows(storage.csv_malformed_lines(spark, folder), csv_export.malformed_lines_sql(), folder)
     assert_same_rows(storage.land_transactions_by_date(spark, folder), storage.land_transactions_by_date_sql(), folder)
+
+
+def test_long_quoted_fields_are_counted_once(spark):
+    line = '"' + "a,\"\"b" * 25_000 + '",x'
+    row = spark.createDataFrame([(line,)], "line string").select(csv_export.field_count(F.col("line"))).first()
+    assert row[0] == 2

@@ -87,3 +87,11 @@ def test_rejects_job_matches_operator(spark, data_root):
 
 def test_rejects_match_reference_sql(spark, odd):
     assert_same_rows(messaging.decode_messages_with_rejects(spark, odd), msg.rejected_messages_sql(), odd)
+
+
+def test_decoding_takes_exactly_one_object_and_exponent_integers(spark):
+    good = '{"hash":"0x1","gas_price":3.5E10}'
+    payloads = [good, good + " trailing", good + good, good + ',{"a":1}', f"[{good}]", ' {"hash":"0x1"} ', '{"gas_price":1.5}']
+    rows = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "offset long, value binary")
+    got = {r.offset: (r.hash, r.gas_price) for r in msg.decode_payload(rows, "transaction", ["offset"]).collect()}
+    assert got == {0: ("0x1", 35_000_000_000), 5: ("0x1", None)} | dict.fromkeys([1, 2, 3, 4, 6], (None, None))
