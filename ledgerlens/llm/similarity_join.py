@@ -4,8 +4,9 @@ A set's elements are dealt to the cells of a sketch, and a cell holds the XOR of
 hashes. Every element that only one of two sets has changes one cell at most, so the number of
 unequal cells is a lower bound for the size of the symmetric difference. Sets of Jaccard
 similarity 3/4 differ in at most a third of the smaller set: among that many filled cells and
-one more, taken in an order common to all sets, one is equal in both. Sets that share such a
-cell are compared exactly. The number of cells follows the band of sizes that a set is in.
+one more, taken in an order common to all sets, one is equal in both. The cells before the first
+equal one all differ, which bounds the difference again. Sets that share a cell and stay within
+these bounds are compared exactly. The number of cells follows the band of sizes that a set is in.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SHINGLE = 5
 RARE = 1000
 #: Sets up to this size have a cell for each element.
 SMALL = 16
+#: Long values in a brief sketch.
+BRIEF = 16
 #: Bits of the filter that picks the sets to compare.
 FILTER_BITS = 1 << 25
 
@@ -53,23 +56,28 @@ def band(size: int) -> int:
     return 0 if size <= SMALL else 1 + ((size - 1) // SMALL).bit_length() - 1 >> 1
 
 
-def cells(elements: np.ndarray, level: int) -> np.ndarray:
-    """The values of a sketch's filled cells, each marked with its band and place."""
+def cells(elements: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a sketch's filled cells, each marked with its band and place, and which hold one element."""
     if level == 0:
-        return mix_bits(elements)
-    size = np.uint64(SMALL << 2 * level + 2)
+        return mix_bits(elements), np.ones(len(elements), bool)
+    size = np.uint64(SMALL << 2 * level + 6)
     places = mix_bits(elements + np.uint64(level)) % size
     order = np.argsort(places)
-    filled, firsts = np.unique(places[order], return_index=True)
-    return mix_bits(np.bitwise_xor.reduceat(elements[order], firsts) + mix_bits(filled + size))
+    filled, firsts, counts = np.unique(places[order], return_index=True, return_counts=True)
+    return mix_bits(np.bitwise_xor.reduceat(elements[order], firsts) + mix_bits(filled + size)), counts == 1
 
 
 def bit_sketch(elements: np.ndarray) -> bytes:
-    """The parity of how many elements fall to each bit, with at least two bits for an element."""
-    bits = SMALL << 2 * band(len(elements)) + 2
+    """The parity of how many elements fall to each bit, with at least four bits for an element."""
+    bits = max(64 * BRIEF, SMALL << 2 * band(len(elements)) + 2)
     return np.packbits(np.bincount((mix_bits(elements) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
+def brief_sketch(sketch: bytes) -> np.ndarray:
+    """A bit sketch folded to BRIEF long values, the same number for sets of all sizes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.int64).reshape(-1, BRIEF))
+
+
 def least_difference(one: bytes, other: bytes) -> int:
     """A lower bound for the size of two sets' symmetric difference, from their bit sketches.
 
@@ -80,23 +88,43 @@ def least_difference(one: bytes, other: bytes) -> int:
     return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
 
 
-def signatures(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Cell values of which sets similar to this one have at least one.
+def signatures(elements: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cell values of which sets similar to this one have at least one, and the place of each.
 
     ``common`` holds the frequent values, sorted; they come last, as many sets share them. A set
-    also takes part in the band of the smallest set that can be similar to it.
+    also takes part in the band of the smallest set that can be similar to it. A place has three
+    counts: the cells of one element before it, those after it, and all cells after it.
     """
     size = len(elements)
-    found = []
+    found, places = [], []
     for level in {band(size), band(-(-3 * size // 4))}:
-        values = np.sort(cells(elements, level))
+        values, single = cells(elements, level)
         at = np.minimum(np.searchsorted(common, values), max(0, len(common) - 1))
         late = common[at] == values if len(common) else np.zeros(len(values), bool)
-        found.append(np.concatenate([values[~late], values[late]])[: size // 3 + 1])
-    return np.concatenate(found)
+        order = np.lexsort((values, late))
+        until = np.cumsum(single[order])
+        place = np.stack([until - single[order], until[-1] - until, np.arange(len(values))[::-1]], axis=1)
+        found.append(values[order][: size // 3 + 1])
+        places.append(place[: size // 3 + 1])
+    return np.concatenate(found), np.concatenate(places).astype(np.int32)
+
+
+def may_be_similar(one: str, other: str) -> Column:
+    """Whether two sets' sizes and the places of a cell value that both have allow a similarity of 3/4.
+
+    ``one`` and ``other`` are structs with ``size, before, lone, after``. If the value is the first
+    that both have, no cell before it is equal, and of those after it at most as many as the other
+    set has there. Two unequal cells of one element each hold two elements of the difference,
+    which is a seventh of the summed sizes at most.
+    """
+    return F.expr(
+        f"3 * greatest({one}.size, {other}.size) <= 4 * least({one}.size, {other}.size) AND "
+        f"7 * ({one}.before + {other}.before + greatest(0, {one}.lone - {other}.after)"
+        f" + greatest(0, {other}.lone - {one}.after)) <= {one}.size + {other}.size"
+    )
 
 
-SURVEY = "doc_id long, mark long, n_shingles long, key long, n long, sketch binary"
+SURVEY = "doc_id long, mark long, n_shingles long, key long, n long, sketch binary, brief array<long>"
 
 
 def row_mark(doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -107,56 +135,66 @@ def row_mark(doc_id: str = "doc_id", text: str = "text") -> Column:
 def survey(docs: DataFrame) -> DataFrame:
     """Name each document's set, and count cell values that many documents share.
 
-    A row has either a document's ``doc_id, mark, n_shingles, key, sketch``, or in ``key, n`` a cell value
+    A row has either a document's ``doc_id, mark, n_shingles, key`` and sketches, or in ``key, n`` a cell value
     and how many different sets of one batch have it, where these are more than a few.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "mark", "n_shingles", "key", "n", "sketch"]
+        names = ["doc_id", "mark", "n_shingles", "key", "n", "sketch", "brief"]
         for batch in batches:
             sets = [shingle_set(x) for x in batch.column(2).to_pylist()]
             keys = [set_key(x) for x in sets]
             sizes = pa.array(map(len, sets), pa.int64())
-            sketches = pa.array(map(bit_sketch, sets), pa.binary())
-            yield pa.record_batch([*batch.columns[:2], sizes, pa.array(keys, pa.int64()), pa.nulls(len(sets), pa.int64()), sketches], names)
+            sketches = [bit_sketch(x) for x in sets]
+            briefs = pa.array(map(brief_sketch, sketches), pa.list_(pa.int64()))
+            yield pa.record_batch([*batch.columns[:2], sizes, pa.array(keys, pa.int64()), pa.nulls(len(sets), pa.int64()), pa.array(sketches, pa.binary()), briefs], names)
             different = [x for key, x in dict(zip(keys, sets, strict=True)).items() if key]
             if different:
-                values, counts = np.unique(np.concatenate([cells(x, band(len(x))) for x in different]), return_counts=True)
+                values, counts = np.unique(np.concatenate([cells(x, band(len(x)))[0] for x in different]), return_counts=True)
                 many = counts > 1 + len(different) // (2 * RARE)
                 blank = pa.nulls(int(many.sum()), pa.int64())
-                yield pa.record_batch([blank, blank, blank, pa.array(values[many].view(np.int64)), pa.array(counts[many]), pa.nulls(len(blank), pa.binary())], names)
+                yield pa.record_batch([blank, blank, blank, pa.array(values[many].view(np.int64)), pa.array(counts[many]), pa.nulls(len(blank), pa.binary()), pa.nulls(len(blank), pa.list_(pa.int64()))], names)
 
     rows = docs.select("doc_id", row_mark().alias("mark"), text_or_empty().alias("text"))
     return rows.mapInArrow(measure, SURVEY)
 
 
+def near_in_brief(one: str, other: str, sizes: str) -> Column:
+    """Whether two brief sketches differ in no more bits than sets of a similarity of 3/4 can, by their summed sizes."""
+    unequal = " + ".join(f"bit_count({one}[{i}] ^ {other}[{i}])" for i in range(BRIEF))
+    return F.expr(f"7 * ({unequal}) <= {sizes}")
+
+
 def meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``cell, key, size``: the cell values that different sets share, with these sets.
+    """``cell, of, first``: the cell values that different sets share, with these sets.
 
-    ``first`` is the smallest set of the cell value. Copies of a set were merged in each task, and
-    of the rest only one stays.
+    ``of`` has a set's key, its size and the value's place in it. ``first`` is the same of the set
+    that has the fewest cells before this one. Copies of a set were merged in each task, and of
+    the rest only one stays.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {set_key(x): x for x in map(shingle_set, batch.column(0).to_pylist())}
             sets.pop(0, None)
-            found = {key: signatures(x, common) for key, x in sets.items()}
-            counts = [len(x) for x in found.values()]
-            values = np.concatenate([np.zeros(0, np.uint64), *found.values()]).view(np.int64)
-            keys = np.repeat(np.fromiter(found, np.int64, len(found)), counts)
+            found = [signatures(x, common) for x in sets.values()]
+            counts = [len(values) for values, _ in found]
+            values = np.concatenate([np.zeros(0, np.uint64), *(x for x, _ in found)]).view(np.int64)
+            places = np.concatenate([np.zeros((0, 3), np.int32), *(x for _, x in found)])
+            keys = np.repeat(np.fromiter(sets, np.int64, len(sets)), counts)
             sizes = np.repeat(np.fromiter(map(len, sets.values()), np.int32, len(sets)), counts)
-            yield pa.record_batch([pa.array(values), pa.array(keys), pa.array(sizes)], ["cell", "key", "size"])
+            columns = [values, places[:, 0], sizes, keys, places[:, 1], places[:, 2]]
+            yield pa.record_batch([pa.array(np.ascontiguousarray(x)) for x in columns], ["cell", "before", "size", "key", "lone", "after"])
 
-    signed = docs.select(text_or_empty().alias("text")).mapInArrow(sign, "cell long, key long, size int")
-    order = Window.partitionBy("cell").orderBy("size", "key")
+    signed = docs.select(text_or_empty().alias("text")).mapInArrow(sign, "cell long, before int, size int, key long, lone int, after int")
+    signed = signed.select("cell", F.struct("before", "size", "key", "lone", "after").alias("of"))
+    order = Window.partitionBy("cell").orderBy("of")
     whole = Window.partitionBy("cell")
     beside = signed.withColumns({
-        "before": F.lag("key").over(order), "first": F.first(F.struct("key", "size")).over(order),
-        "low": F.min("key").over(whole), "high": F.max("key").over(whole),
+        "previous": F.lag("of.key").over(order), "first": F.first("of").over(order),
+        "low": F.min("of.key").over(whole), "high": F.max("of.key").over(whole),
     })
-    beside = beside.where("low < high AND (before IS NULL OR before != key)")
-    return beside.select("cell", "key", "size", F.col("first.key").alias("first"), F.col("first.size").alias("first_size"))
+    return beside.where("low < high AND (previous IS NULL OR previous != of.key)").select("cell", "of", "first")
 
 
 def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -214,29 +252,34 @@ def link_similar(docs: DataFrame) -> DataFrame:
     without words are linked with nothing; null ids are never the smallest unless all are null.
     """
     surveyed = store(survey(docs), "similar-survey")
-    members = surveyed.where("n IS NULL").drop("n", "sketch")
-    sketches = store(surveyed.where("n IS NULL AND key != 0").select("key", "n_shingles", "sketch").dropDuplicates(["key"]), "similar-sketches")
+    members = surveyed.where("n IS NULL").drop("n", "sketch", "brief")
+    sketched = surveyed.where("n IS NULL AND key != 0").select("key", "n_shingles", "sketch", "brief")
+    sketched = store(sketched.dropDuplicates(["key"]), "similar-sketches")
+    sketches, briefs = sketched.drop("brief"), sketched.select("key", "brief")
     # At most RARE times the mean size of a set can be this frequent.
     frequent = surveyed.where("n IS NOT NULL").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > members.count() / RARE)
     common = np.sort(np.array([x.key for x in frequent.collect()], np.int64).view(np.uint64))
 
     met = store(meetings(docs, common), "similar-cells")
-    close = "3 * greatest({0}, {1}) <= 4 * least({0}, {1})".format
-    # Compare each set with the smallest of its cell. Of sets that have a passage in common, the
-    # smallest has the least besides, so this joins most groups.
-    pairs = met.where("first != key").where(close("size", "first_size"))
-    pairs = pairs.select(F.least("first", "key").alias("a"), F.greatest("first", "key").alias("b")).distinct()
+    # Compare each set with the first of its cell. Of sets that have a passage in common, or are
+    # edited copies of one text, that has the least besides, so this joins most groups.
+    pairs = met.where("first.key != of.key").where(may_be_similar("first", "of"))
+    pairs = pairs.select(F.least("first.key", "of.key").alias("a"), F.greatest("first.key", "of.key").alias("b")).distinct()
     pairs = store(plausible(pairs, sketches), "similar-pairs")
     links = store(verify(pairs, wanted_sets(docs, pairs)), "similar-links")
-    # Then compare all that share a cell and aren't in one component yet.
+    # Then compare all that share a cell and aren't in one component yet, but for sets that have
+    # too much of their own to be similar to any in the cell.
     roots = link_components(links)
-    placed = met.join(roots, met["key"] == roots["node"], "left").withColumn("root", F.coalesce("component", "key"))
+    placed = met.where("3 * (first.before + of.before) <= of.size").drop("first")
+    placed = placed.join(roots, F.col("of.key") == roots["node"], "left").withColumn("root", F.coalesce("component", "of.key"))
     cell = Window.partitionBy("cell")
     apart = placed.withColumns({"low": F.min("root").over(cell), "high": F.max("root").over(cell)}).where("low < high")
-    apart = store(apart.select("cell", "key", "size", "root"), "similar-apart")
-    others = apart.toDF("cell", "other", "other_size", "other_root")
-    rest = apart.join(others, "cell").where("root < other_root").where(close("size", "other_size"))
-    rest = rest.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    apart = apart.join(briefs, F.col("of.key") == briefs["key"]).select("cell", "of", "root", "brief")
+    apart = store(apart, "similar-apart")
+    others = apart.toDF("cell", "other", "other_root", "other_brief")
+    rest = apart.join(others, "cell").where("root < other_root").where(may_be_similar("of", "other"))
+    rest = rest.where(near_in_brief("brief", "other_brief", "(of.size + other.size)"))
+    rest = rest.select(F.least("of.key", "other.key").alias("a"), F.greatest("of.key", "other.key").alias("b")).distinct()
     rest = store(plausible(rest.join(pairs, ["a", "b"], "left_anti"), sketches), "similar-rest")
     if not rest.isEmpty():
         links = links.unionByName(store(verify(rest, wanted_sets(docs, rest)), "similar-more-links"))

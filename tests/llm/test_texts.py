@@ -144,9 +144,30 @@ def test_similar_documents_equal_all_pairs(spark):
     assert sorted(kept) == sorted({component for _, component in want.values()})
 
 
+def test_similar_documents_around_a_shared_passage(spark):
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(120)]
+    rows = []
+    for i in range(90):
+        words = list(passage)
+        if i % 3:  # edits within the passage
+            for _ in range(rng.randrange(1, 7)):
+                words[rng.randrange(len(words))] = f"w{rng.randrange(10**6)}"
+        else:  # text of its own after the passage
+            words += [f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(80))]
+        rows.append((i, " ".join(words)))
+    want = similar_components(rows)
+    found = similarity_join.link_similar(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+    assert 1 < len({component for _, component in want.values()}) < len(rows)
+
+
 def test_repeated_strings_equal_a_count_of_all_windows(spark, monkeypatch):
     rng = random.Random(4)
-    words = lambda n: " ".join(f"w{rng.randrange(500)}" for _ in range(n))
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(500)}" for _ in range(n))
+
     passages = [words(n) for n in (60, 90, 110, 300)]
     texts = [" ".join(rng.choice([*passages, words(rng.choice([3, 130]))]) for _ in range(rng.randrange(5))) for _ in range(60)]
     texts += [words(60) + passages[1][:380] + words(50) for _ in range(20)] + ["a" * 1500, "é" * 250, "é" * 250, None, ""]
