@@ -59,7 +59,7 @@ def upsert_blocks_by_height(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     return merge_by_key(stored, updates, "number")
 
 
-def canonical_chain(decoded_blocks: DataFrame, max_levels: int = 48) -> DataFrame:
+def canonical_chain(decoded_blocks: DataFrame) -> DataFrame:
     """The main chain: the tip (highest block, latest message on ties) and its ancestors by
     parent hash, until a parent is absent; ``depth`` is 0 for the tip.
 
@@ -80,7 +80,7 @@ def canonical_chain(decoded_blocks: DataFrame, max_levels: int = 48) -> DataFram
     ).checkpoint()
     path = tip.checkpoint()
     step = 1
-    for _ in range(max_levels):
+    while True:
         reached = path.join(jump, "hash").select(
             F.col("anc").alias("hash"), (F.col("depth") + step).alias("depth")
         ).checkpoint()
