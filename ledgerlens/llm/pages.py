@@ -25,6 +25,8 @@ from ledgerlens.sources.tables import read_parquet_table
 
 #: Share of a host's pages that a class must be on, and share of text that a main slot must hold.
 COMMON, MOST = 0.05, 0.6
+#: Share of text that is enough for an article, and too much for a side part that only a name gives away.
+ENOUGH = 0.2
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -33,7 +35,7 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = set(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -42,18 +44,21 @@ _BLOCKS = set(
 #: Elements that end where a next one of the same group begins.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ASIDE = set("nav footer aside form button select dialog menu".split())
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+_SIDE = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
 )
-_MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:articlebody|article|main|post|entry|content|story)(?:$|[\s_-])", re.I)
+_ASIDE_NAMES = re.compile(rf"(?:^|[\s_-]){_SIDE}(?:$|[\s_-])", re.I)
+#: Ids are often made from titles, as in related-work, so all words of one must be about the layout.
+_LAYOUT = r"(?:0|area|articles|bar|block|bottom|box|buttons|container|form|left|links|list|main|page|posts|primary|right|secondary|section|site|top|wrap|wrapper)"
+_ASIDE_ID = re.compile(rf"(?:{_LAYOUT}[_-]?)*{_SIDE}(?:[_-]?(?:{_LAYOUT}|{_SIDE}))*", re.I)
+_MAIN_NAMES = re.compile(r"(?:^|[#\s_-])(?:articlebody|article|main|post|entry|content|story)(?:$|[\s_-])", re.I)
 
 
 def read_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """The place and text of each block, and (place, "") for each element that begins.
 
-    A place lists the enclosing elements with their class, id and role. Comments, scripts, styles
+    A place lists the enclosing elements with their class, role and, after a #, id. Comments, scripts, styles
     and titles of windows hold no blocks.
     """
     place: list[str] = []
@@ -87,7 +92,8 @@ def read_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if tags and (tags[-1] == "p" and tag in _BLOCKS or tags[-1] in _SIBLINGS.get(tag, ())):
             tags.pop()
             place.pop()
-        names = " ".join(filter(None, (x for found in _NAMES.findall(markup[4]) for x in found)))
+        found = ((kind.lower(), "".join(value)) for kind, *value in _NAMES.findall(markup[4]))
+        names = " ".join("#" + value.strip() if kind == "id" else value for kind, value in found if value)
         tags.append(tag)
         place.append(f"{tag} {re.sub(r'[0-9]+', '0', names)}".rstrip())
         yield tuple(place), ""
@@ -97,9 +103,13 @@ def read_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 @lru_cache(100_000)
 def is_aside(element: str) -> bool:
-    """Whether an element's name says that it isn't part of an article."""
-    tag, _, names = element.partition(" ")
-    return tag in _ASIDE or bool(_ASIDE_NAMES.search(names))
+    """Whether an element's name says that it isn't part of an article; ``side_parts`` has the exceptions."""
+    tag, *names = element.split()
+    if tag in _ASIDE:
+        return True
+    if any(x[0] == "#" and _ASIDE_ID.fullmatch(x[1:]) for x in names) and not re.fullmatch("h[1-6]", tag):
+        return True
+    return any(x[0] != "#" and _ASIDE_NAMES.search(x) for x in names)
 
 
 @lru_cache(100_000)
@@ -109,6 +119,36 @@ def is_main(element: str) -> bool:
     return tag in ("article", "main") or bool(_MAIN_NAMES.search(names)) and tag in _BLOCKS
 
 
+@lru_cache(10_000)
+def side_parts(template: tuple[tuple[str, int], ...]) -> dict[tuple[str, ...], bool]:
+    """For each place of a template whose name is that of a side part, whether it is one.
+
+    A name as in ``<body class="has-sidebar">`` is about something inside the element. So if too
+    little text is left without the side parts, the largest of them is the article's surroundings.
+    """
+    sizes = {tuple(place.split("\n")): size for place, size in template}
+    own = dict(sizes)
+    for place, size in sizes.items():
+        around = next((place[:k] for k in range(len(place) - 1, 0, -1) if place[:k] in sizes), None)
+        if around:
+            own[around] -= size
+    parts = {place: True for place in sizes if is_aside(place[-1])}
+    # Where the markup names the article, only text in elements of such names counts.
+    named = {place for place in sizes if any(map(is_main, place))}
+    while any(parts.values()):
+        held, left = Counter(), 0
+        for place, size in own.items():
+            part = next((place[:k] for k in range(1, len(place) + 1) if parts.get(place[:k])), None)
+            if part:
+                held[part] += size
+            elif place in named or not named:
+                left += size
+        if left >= ENOUGH * sum(own.values()) or not held:
+            break
+        parts[max(held, key=lambda x: (held[x], x))] = False
+    return parts
+
+
 @lru_cache(10_000)
 def main_slots(template: tuple[tuple[str, int], ...]) -> tuple[tuple[str, ...], ...]:
     """Places of a template that can hold the article, the likeliest first.
@@ -116,7 +156,8 @@ def main_slots(template: tuple[tuple[str, int], ...]) -> tuple[tuple[str, ...],
     ``template`` has each place, joined by line breaks, with the length of the text inside it.
     """
     slots = {tuple(place.split("\n")): size for place, size in template}
-    slots = {place: size for place, size in slots.items() if not any(map(is_aside, place))}
+    parts = side_parts(template)
+    slots = {place: size for place, size in slots.items() if not any(parts.get(place[:k], is_aside(place[k - 1])) for k in range(1, len(place) + 1))}
     most = max(slots.values(), default=0)
     named = [x for x in slots if is_main(x[-1]) and slots[x] >= most * (1 - MOST)]
     articles = [x for x in named if x[-1].startswith("article")]
@@ -129,12 +170,24 @@ def main_slots(template: tuple[tuple[str, int], ...]) -> tuple[tuple[str, ...],
 
 
 def extract(html: str, template: tuple[tuple[str, int], ...]) -> str:
-    """The article of a page: its blocks in their order, one to a line; empty if it has none."""
+    """The article of a page: its blocks in their order, one to a line; empty if it has none.
+
+    Side parts are left out below the article's slot only. Those that the template doesn't have
+    must also be small.
+    """
     blocks = list(read_blocks(html))
     places = {place for place, _ in blocks}
     slot = next((x for x in main_slots(template) if x in places), ())
-    texts = (text for place, text in blocks if text and place[: len(slot)] == slot and not any(map(is_aside, place)))
-    return "\n".join(texts)
+    blocks = [(place, text) for place, text in blocks if text and place[: len(slot)] == slot]
+    parts = dict(side_parts(template))
+    most = ENOUGH * sum(len(text) for _, text in blocks)
+
+    def is_part(place: tuple[str, ...]) -> bool:
+        if place not in parts:
+            parts[place] = is_aside(place[-1]) and sum(len(text) for x, text in blocks if x[: len(place)] == place) < most
+        return parts[place]
+
+    return "\n".join(text for place, text in blocks if not any(is_part(place[:k]) for k in range(len(slot) + 1, len(place) + 1)))
 
 
 def host_of(url: str = "url") -> Column:

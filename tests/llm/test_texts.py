@@ -233,3 +233,19 @@ def test_articles_without_what_surrounds_them(spark):
     got = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[2] == "T & x\nHello Hello world 1 < 2\none\ntwo"
     assert (got[90], got[91], got[92]) == ("", "plain", "only\ntwo")
+
+
+def test_articles_in_elements_that_name_a_side_part(spark):
+    html = (
+        '<html><body class="home has-sidebar"><nav>Home</nav><div class="comments-open"><article><h1>Title</h1><p>%s</p><h2 id="related-work">Related work</h2>'
+        '<section id="search-algorithms"><p>Trees</p></section><div id="comments">nice</div></article></div><div class="sidebar">Latest</div></body></html>'
+    )
+    plain = '<body class="no-sidebar"><form id="page"><div class="menu">a b</div><div><p>%s</p></div></form></body>'
+    rows = [(i, f"http://{'hg'[i % 2]}.com/{i}", (plain if i % 2 else html) % ("Some words " * 9)) for i in range(8)]
+    # A layout that only one page of many has.
+    rows += [(i, f"http://r.com/{i}", f"<body><p>{'Some words ' * 9}</p></body>") for i in range(100, 140)]
+    rows.append((140, "http://r.com/x", f'<body class="search-off"><div class="share-0"><p>{"Rare words " * 9}</p></div><div class="share">Tell</div></body>'))
+    got = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    words = ("Some words " * 9).strip()
+    assert got[0] == f"Title\n{words}\nRelated work\nTrees"
+    assert got[1] == words and got[140] == words.replace("Some", "Rare")
