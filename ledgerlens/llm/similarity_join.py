@@ -245,11 +245,13 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
-    """``doc_id, mark, n_shingles, component_id`` for each row of ``docs``.
+    """``doc_id, mark, n_shingles, root, component_id`` for each row of ``docs``.
 
     Rows are linked when their sets of shingles have a Jaccard similarity of at least 3/4, and a
     component is named after its smallest doc_id. Copies are one set from the start. Rows
     without words are linked with nothing; null ids are never the smallest unless all are null.
+    As ids can be null or repeated, only ``root``, the key of one of its sets, tells components
+    apart. It is 0 for all rows without words.
     """
     surveyed = store(survey(docs), "similar-survey")
     members = surveyed.where("n IS NULL").drop("n", "sketch", "brief")
@@ -289,7 +291,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     placed = placed.drop("node", "component", "key")
     names = placed.where("root != 0").groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("component_id"))
     named = placed.join(names, F.col("root") == F.col("of"), "left")
-    return named.select("doc_id", "mark", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return named.select("doc_id", "mark", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
@@ -301,7 +303,7 @@ def drop_similar(docs: DataFrame) -> DataFrame:
     linked = store(link_similar(docs).withColumn("wordless", F.col("n_shingles") == 0), "similar-components")
     # Ids and marks name the rows; only repeated rows have both in common.
     own = F.when(F.col("wordless"), F.col("mark")).alias("own")
-    best = linked.groupBy("component_id", own).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark"))["mark"].alias("keep"))
+    best = linked.groupBy("root", own).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark"))["mark"].alias("keep"))
     keep = store(best.select("keep").distinct(), "similar-kept")
     repeated = linked.groupBy("mark").count().where("count > 1").join(keep, F.col("mark") == F.col("keep"))
     repeated = store(repeated.select("keep"), "similar-repeated")
@@ -315,4 +317,4 @@ def drop_similar(docs: DataFrame) -> DataFrame:
 
 def similarity_components(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the size of its shingle set and the smallest doc_id that links lead to."""
-    return link_similar(read_documents(spark, folder, "doc_id", "text")).drop("mark")
+    return link_similar(read_documents(spark, folder, "doc_id", "text")).drop("mark", "root")

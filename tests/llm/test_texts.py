@@ -144,6 +144,13 @@ def test_similar_documents_equal_all_pairs(spark):
     assert sorted(kept) == sorted({component for _, component in want.values()})
 
 
+def test_unrelated_documents_stay_when_ids_are_null_or_repeated(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " more"), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[4]), (9, texts[4]), (None, ""), (None, None)]
+    kept = [(r.doc_id, r.text) for r in similarity_join.drop_similar(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert len(kept) == 7 and {(None, texts[0]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (None, ""), (None, None)} < set(kept)
+
+
 def test_similar_documents_around_a_shared_passage(spark):
     rng = random.Random(5)
     passage = [f"p{i}" for i in range(120)]
