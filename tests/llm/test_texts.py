@@ -256,3 +256,19 @@ def test_articles_in_elements_that_name_a_side_part(spark):
     words = ("Some words " * 9).strip()
     assert got[0] == f"Title\n{words}\nRelated work\nTrees"
     assert got[1] == words and got[140] == words.replace("Some", "Rare")
+
+
+def test_well_written_toxic_text_is_rejected(spark):
+    # The insults are made up for the test.
+    rng = random.Random(6)
+    usual = [f"{a}{b}" for a in ("mo", "ta", "re", "li", "su") for b in ("n", "ren", "la", "tis", "ma")]
+    texts = [[rng.choice(usual) for _ in range(rng.randrange(60, 200))] for _ in range(400)]
+    for words in texts[::4]:
+        for _ in range(3):
+            words[rng.randrange(len(words))] = rng.choice(["latiren", "sumola"])
+    docs = spark.createDataFrame([(i, " ".join(x), "en") for i, x in enumerate(texts)], SCHEMA + ", lang string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    judged = quality.judge(docs, labels)
+    kept = {r.doc_id for r in judged.where("keep").select("row.doc_id").collect()}
+    assert kept.isdisjoint(range(0, 400, 4)) and len(kept) >= 290
+    assert [tuple(r) for r in quality.toxic_caught(judged, labels).collect()] == [("en", 50, 1.0)]
