@@ -272,3 +272,12 @@ def test_well_written_toxic_text_is_rejected(spark):
     kept = {r.doc_id for r in judged.where("keep").select("row.doc_id").collect()}
     assert kept.isdisjoint(range(0, 400, 4)) and len(kept) >= 290
     assert [tuple(r) for r in quality.toxic_caught(judged, labels).collect()] == [("en", 50, 1.0)]
+
+
+def test_languages_without_trusted_text_are_kept(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choice(["the", "cat", "sat", "on", "mats", "again"]) for _ in range(60)), "en") for i in range(60)]
+    rows += [(100 + i, " ".join(rng.choice(["кошка", "сидит", "на", "ковре", "снова"]) for _ in range(60)), "ru") for i in range(20)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id long, quality int, toxic int")
+    judged = quality.judge(spark.createDataFrame(rows, SCHEMA + ", lang string"), labels).where("row.lang = 'ru'").collect()
+    assert [(r.keep, r.limit) for r in judged] == [(True, None)] * 20
