@@ -26,9 +26,9 @@ LEAST = 10
 #: Phrases reported for each language.
 BEST = 2000
 #: Suffixes in a group of subtrees on average; words with more than a quarter as many are dealt further.
-BUDGET = 1 << 20
+BUDGET = 1 << 19
 #: Words that a task counts before it sends their counts on, and bytes of text that it hashes at a time.
-HELD, PART = 1 << 21, 1 << 20
+HELD, PART = 1 << 19, 1 << 20
 
 _BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]")
 _FOLDED = np.arange(256, dtype=np.uint8)
