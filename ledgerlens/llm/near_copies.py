@@ -3,7 +3,8 @@
 A signature has a fixed number of coordinates, and two sets agree in each with a probability equal
 to their Jaccard similarity. Every set is posted under the values of its coordinates, the rare ones
 first. Sets that agree in at least ``MATCHES`` coordinates meet under one of the first ``POSTED``,
-so the rest need no posting. Sets that meet are kept if enough coordinates collide, and compared in full.
+so the rest need no posting. Sets that meet are kept if enough coordinates collide and a sketch of
+their elements allows it, and are then compared in full.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ COORDINATES, MATCHES = 64, 34
 POSTED = COORDINATES - MATCHES + 1
 #: Values that more than one in so many sets has are posted last; there are at most COORDINATES times as many.
 RARE = 1000
+#: Long values with a bit for each coordinate, and with the parity of how many elements fall to each bit.
+PLANES, PARITY = 4, 16
 #: Elements that are hashed at a time.
 CHUNK = 4096
 
@@ -52,29 +55,34 @@ def signature(elements: np.ndarray) -> np.ndarray:
     return mix_bits(lowest + _PLACES)
 
 
+def sketch(elements: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """PLANES longs with a bit of each of the signature's values, then PARITY longs on the elements."""
+    planes = values >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
+    parity = np.bincount((elements % np.uint64(64 * PARITY)).astype(np.int64), minlength=64 * PARITY) & 1
+    return np.packbits(np.append(planes, parity).astype(np.uint8)).view(np.uint64)
+
+
 def as_lists(rows: np.ndarray) -> pa.Array:
     """The rows of a matrix of unsigned values as lists of signed ones."""
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.reshape(-1).view(np.int64))
 
 
 def sign_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, mark, n_shingles, key, values, planes`` for each row.
+    """``doc_id, mark, n_shingles, key, values, sketch`` for each row.
 
-    ``key`` names the set of shingles, and ``values`` are its signature. ``planes`` are four longs
-    with a bit of each value, so that they tell in how many coordinates two sets differ.
+    ``key`` names the set of shingles, and ``values`` are its signature.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(x) for x in batch.column(2).to_pylist()]
             values = np.stack([signature(x) for x in sets]) if sets else np.zeros((0, COORDINATES), np.uint64)
-            bits = [np.packbits((values >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1) for k in range(4)]
-            planes = np.concatenate(bits, axis=1).reshape(-1).view(np.uint64).reshape(-1, 4)
+            sketches = np.stack([sketch(*x) for x in zip(sets, values, strict=True)]) if sets else np.zeros((0, PLANES + PARITY), np.uint64)
             sizes, keys = pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64())
-            yield pa.record_batch([*batch.columns[:2], sizes, keys, as_lists(values), as_lists(planes)], ["doc_id", "mark", "n_shingles", "key", "values", "planes"])
+            yield pa.record_batch([*batch.columns[:2], sizes, keys, as_lists(values), as_lists(sketches)], ["doc_id", "mark", "n_shingles", "key", "values", "sketch"])
 
     rows = docs.select("doc_id", row_mark().alias("mark"), text_or_empty().alias("text"))
-    return rows.mapInArrow(sign, "doc_id long, mark long, n_shingles long, key long, values array<long>, planes array<long>")
+    return rows.mapInArrow(sign, "doc_id long, mark long, n_shingles long, key long, values array<long>, sketch array<long>")
 
 
 def post(sets: DataFrame, common: np.ndarray) -> DataFrame:
@@ -92,14 +100,20 @@ def post(sets: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def unlike(one: str, other: str) -> Column:
-    """In how many coordinates two sets differ for certain, from their planes."""
-    return F.expr("bit_count(" + " | ".join(f"({one}[{i}] ^ {other}[{i}])" for i in range(4)) + ")")
+    """In how many coordinates two sets differ for certain, from their sketches."""
+    return F.expr("bit_count(" + " | ".join(f"({one}[{i}] ^ {other}[{i}])" for i in range(PLANES)) + ")")
 
 
 def may_be_near(one: str, other: str) -> Column:
-    """Whether two sets, given as structs with ``size`` and ``planes``, can be near copies."""
+    """Whether two sets, given as structs with ``size`` and ``sketch``, can be near copies.
+
+    Sets of similarity 0.8 differ in at most a ninth of their summed sizes, and every unequal
+    parity takes an element that only one of them has.
+    """
     sizes = F.expr(f"100 * least({one}.size, {other}.size) >= 80 * greatest({one}.size, {other}.size)")
-    return sizes & (unlike(f"{one}.planes", f"{other}.planes") <= COORDINATES - MATCHES)
+    parity = " + ".join(f"bit_count({one}.sketch[{i}] ^ {other}.sketch[{i}])" for i in range(PLANES, PLANES + PARITY))
+    collide = unlike(f"{one}.sketch", f"{other}.sketch") <= COORDINATES - MATCHES
+    return sizes & collide & F.expr(f"9 * ({parity}) <= {one}.size + {other}.size")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -133,7 +147,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     """
     signed = store(sign_documents(docs), "near-signatures")
     members = signed.select("doc_id", "mark", "n_shingles", "key")
-    sets = signed.where("key != 0").select("key", "values", F.struct(F.col("n_shingles").alias("size"), "planes").alias("is"))
+    sets = signed.where("key != 0").select("key", "values", F.struct(F.col("n_shingles").alias("size"), "sketch").alias("is"))
     sets = store(sets.dropDuplicates(["key"]), "near-signed-sets")
     limit = 10 + sets.count() / RARE
     frequent = sets.select(F.explode("values").alias("value")).groupBy("value").count().where(F.col("count") > limit)
@@ -142,15 +156,17 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
 
     by_value = Window.partitionBy("value").orderBy("key")
     posted = post(sets, common).withColumns({"before": F.lag("key").over(by_value), "after": F.lead("key").over(by_value)})
-    met = store(posted.where("before IS NOT NULL OR after IS NOT NULL").select("value", "key"), "near-postings")
+    met = store(posted.where("before IS NOT NULL OR after IS NOT NULL").drop("before"), "near-postings")
     # A text has more in common with its edited copies than they have with each other. So compare
-    # each set with the one under each value that meets others most often, and confirm the likest.
+    # each set with the one under each value that meets others most often, and with the next under
+    # it in the order of keys, which is random. Of either kind, confirm the likest.
     busiest = F.max(F.struct("count", "key")).over(Window.partitionBy("value"))["key"]
-    pairs = met.join(met.groupBy("key").count(), "key").select("key", busiest.alias("centre")).where("key != centre").distinct()
-    one, other = sketches.toDF("key", "one"), sketches.toDF("centre", "other")
-    near = pairs.join(one, "key").join(other, "centre").where(may_be_near("one", "other"))
-    likest = near.groupBy("key").agg(F.min(F.struct(unlike("one.planes", "other.planes"), "centre"))["centre"].alias("centre"))
-    pairs = store(likest.select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct(), "near-pairs")
+    others = met.join(met.groupBy("key").count(), "key").select("key", "after", busiest.alias("centre"))
+    others = others.select("key", F.posexplode(F.array("centre", "after")).alias("kind", "other_key"))
+    one, other = sketches.toDF("key", "one"), sketches.toDF("other_key", "other")
+    near = others.where("key != other_key").distinct().join(one, "key").join(other, "other_key").where(may_be_near("one", "other"))
+    likest = near.groupBy("key", "kind").agg(F.min(F.struct(unlike("one.sketch", "other.sketch"), "other_key"))["other_key"].alias("likest"))
+    pairs = store(likest.select(F.least("key", "likest").alias("a"), F.greatest("key", "likest").alias("b")).distinct(), "near-pairs")
     links = store(confirm(pairs, docs, members), "near-links")
     roots = link_components(links)
 
