@@ -66,7 +66,8 @@ def canonical_chain(decoded_blocks: DataFrame) -> DataFrame:
     Binary lifting: level k links each block to its 2^k-th ancestor (a self-join of level
     k-1), and the path from the tip doubles its covered depth with each level. A chain of
     length L takes about log2(L) levels; each level is checkpointed to the shared checkpoint
-    folder so lineage stays short and a lost executor recomputes one level only.
+    folder so lineage stays short and a lost executor recomputes one level only. Should parent
+    links form a circle, each block in it counts once and the chain ends there.
     """
     fresh = decoded_blocks.where(F.col("number").isNotNull() & F.col("hash").isNotNull())
     blocks = latest_per_key(fresh, "hash", ["hash", "number", "parent_hash", *DELIVERY_ORDER])
@@ -81,9 +82,9 @@ def canonical_chain(decoded_blocks: DataFrame) -> DataFrame:
     path = tip.checkpoint()
     step = 1
     while True:
-        reached = path.join(jump, "hash").select(
-            F.col("anc").alias("hash"), (F.col("depth") + step).alias("depth")
-        ).checkpoint()
+        reached = path.join(jump, "hash").groupBy(F.col("anc").alias("hash")).agg(
+            (F.min("depth") + step).alias("depth")
+        ).join(path.select("hash"), "hash", "left_anti").checkpoint()
         if reached.isEmpty():
             break
         path = path.unionByName(reached).checkpoint()

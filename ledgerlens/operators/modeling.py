@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import as_date, utc_midnight
+from ledgerlens.functions.dates import as_date, utc_date, utc_midnight
 from ledgerlens.operators.analytics import method_selector
 from ledgerlens.operators.common import distinct_by_hash, lower_address
 
@@ -20,30 +21,19 @@ from ledgerlens.operators.common import distinct_by_hash, lower_address
 PRE_EXECUTION = ["from_address", "to_address", "value", "gas", "gas_price", "input", "nonce"]
 
 
-def _target_stats(train: DataFrame, key: str) -> DataFrame:
-    """Failures and rows per ``key`` value, counted over the training rows only."""
-    return train.groupBy(key).agg(
-        F.sum("label").alias(f"{key}_fails"), F.count(F.lit(1)).cast("double").alias(f"{key}_rows")
-    )
-
-
-def failure_features(transactions: DataFrame) -> DataFrame:
-    """Per distinct transaction with a known status: label and pre-execution fields."""
-    txs = distinct_by_hash(transactions, [*PRE_EXECUTION, "receipt_status", "block_timestamp"]).where(
-        F.col("receipt_status").isNotNull()
-    )
-    return txs.select(
-        "hash", "block_timestamp",
-        (F.col("receipt_status") == 0).cast("double").alias("label"),
+def pre_execution_features(transactions: DataFrame, *keep: str | Column) -> DataFrame:
+    """Features from fields known before execution, none of them null, beside the columns ``keep``."""
+    return transactions.select(
+        *keep,
         F.coalesce(lower_address("to_address"), F.lit("none")).alias("to_key"),
-        lower_address("from_address").alias("from_key"),
+        F.coalesce(lower_address("from_address"), F.lit("none")).alias("from_key"),
         F.coalesce(method_selector(), F.lit("none")).alias("selector_key"),
         F.col("to_address").isNull().cast("double").alias("is_creation"),
         F.log1p(F.coalesce(F.col("value").cast("double"), F.lit(0.0)) / 1e18).alias("log_value"),
         F.log1p(F.coalesce(F.col("gas").cast("double"), F.lit(0.0))).alias("log_gas"),
         F.log1p(F.coalesce(F.col("gas_price").cast("double"), F.lit(0.0))).alias("log_gas_price"),
         F.log1p(F.coalesce(F.length("input").cast("double"), F.lit(0.0))).alias("log_input_len"),
-        F.log1p(F.col("nonce").cast("double")).alias("log_nonce"),
+        F.log1p(F.coalesce(F.col("nonce").cast("double"), F.lit(0.0))).alias("log_nonce"),
     )
 
 
@@ -51,57 +41,92 @@ ENCODED = ["to_key", "from_key", "selector_key"]
 NUMERIC = ["is_creation", "log_value", "log_gas", "log_gas_price", "log_input_len", "log_nonce"]
 
 
-def _encode(rows: DataFrame, stats: dict[str, DataFrame], prior: float, leave_one_out: bool,
-            weight: float = 20.0) -> DataFrame:
-    """Smoothed failure rate and log volume per encoded key.
+#: Rows that the failure rate of all transactions counts for in each key's rate.
+PRIOR_ROWS = 20.0
+#: Parts that the training days are dealt to.
+FOLDS = 5
+
+
+def add_rates(rows: DataFrame, stats: DataFrame, key: str, prior: float, *on: str) -> DataFrame:
+    """Smoothed failure rate and log volume of each row's ``key``, from ``stats`` (``key, fails, rows``)."""
+    fails, count = (F.coalesce(x, F.lit(0.0)) for x in ("fails", "rows"))
+    return rows.join(stats, [key, *on], "left").withColumns({
+        f"{key}_rate": (fails + prior * PRIOR_ROWS) / (count + PRIOR_ROWS), f"{key}_volume": F.log1p(count)}).drop("fails", "rows")
+
+
+@dataclass
+class FailureModel:
+    """A fitted model with what it needs to score a row: the rates per address and selector, and their mean."""
+
+    pipeline: PipelineModel
+    rates: dict[str, DataFrame]
+    prior: float
+
+    def score(self, transactions: DataFrame, *keep: str | Column) -> DataFrame:
+        """The columns ``keep`` and ``p_fail``; unseen addresses get the mean rate."""
+        rows = pre_execution_features(transactions, *keep)
+        kept = rows.columns[: len(keep)]
+        for key, stats in self.rates.items():
+            rows = add_rates(rows, stats, key, self.prior)
+        return self.pipeline.transform(rows).select(*kept, vector_to_array("probability")[1].alias("p_fail"))
 
-    Training rows leave their own label out of their key's rate (leave-one-out), so the model
-    never sees a rate that already contains the answer.
+    def save(self, path: str, overwrite: bool = False) -> None:
+        """Store all parts below ``path``, which must be new unless ``overwrite``."""
+        writer = self.pipeline.write()
+        (writer.overwrite() if overwrite else writer).save(f"{path}/pipeline")
+        mode = "overwrite" if overwrite else "errorifexists"
+        for key, stats in self.rates.items():
+            stats.write.mode(mode).parquet(f"{path}/rates/{key}")
+        prior = next(iter(self.rates.values())).sparkSession.createDataFrame([(self.prior,)], "prior double")
+        prior.write.mode(mode).parquet(f"{path}/prior")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> FailureModel:
+        """A model stored by ``save``; it scores a row as before."""
+        rates = {key: spark.read.parquet(f"{path}/rates/{key}") for key in ENCODED}
+        return FailureModel(PipelineModel.load(f"{path}/pipeline"), rates, spark.read.parquet(f"{path}/prior").first().prior)
+
+
+def train_failure_model(transactions: DataFrame) -> FailureModel:
+    """Learn to predict failure from fields known before execution.
+
+    Receivers, senders and method selectors enter as failure rates and volumes. Days are dealt to
+    FOLDS parts, and a training row takes the rates of the other parts, so its own outcome is never
+    among them. A regularised logistic model is fitted on the rates and the numeric fields; it
+    holds up on days with few failures, where an ensemble of trees follows single rows.
     """
-    own = F.col("label") if leave_one_out else F.lit(0.0)
-    one = F.lit(1.0) if leave_one_out else F.lit(0.0)
-    for key, table in stats.items():
-        fails = F.coalesce(F.col(f"{key}_fails"), F.lit(0.0)) - own
-        count = F.greatest(F.coalesce(F.col(f"{key}_rows"), F.lit(0.0)) - one, F.lit(0.0))
-        rows = rows.join(table, key, "left").withColumn(
-            f"{key}_rate", (fails + F.lit(prior * weight)) / (count + F.lit(weight))
-        ).withColumn(f"{key}_volume", F.log1p(count)).drop(f"{key}_fails", f"{key}_rows")
-    return rows
+    txs = distinct_by_hash(transactions, [*PRE_EXECUTION, "receipt_status", "block_timestamp"]).where("receipt_status IS NOT NULL")
+    label = (F.col("receipt_status") == 0).cast("double").alias("label")
+    part = F.pmod(F.unix_date(utc_date("block_timestamp")), F.lit(FOLDS)).alias("part")
+    rows = pre_execution_features(txs, label, part).checkpoint()
+    prior = rows.agg(F.avg("label")).first()[0] or 0.0
+    rates, train = {}, rows
+    for key in ENCODED:
+        parts = rows.groupBy(key, "part").agg(F.sum("label").alias("fails"), F.count("*").cast("double").alias("rows")).checkpoint()
+        rates[key] = parts.groupBy(key).agg(F.sum("fails").alias("fails"), F.sum("rows").alias("rows")).checkpoint()
+        whole = rates[key].toDF(key, "all_fails", "all_rows")
+        others = parts.join(whole, key).select(key, "part", (F.col("all_fails") - F.col("fails")).alias("fails"), (F.col("all_rows") - F.col("rows")).alias("rows"))
+        train = add_rates(train, others, key, prior, "part")
+    features = [*[f"{k}_rate" for k in ENCODED], *[f"{k}_volume" for k in ENCODED], *NUMERIC]
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    logistic = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01)
+    return FailureModel(Pipeline(stages=[assembler, logistic]).fit(train), rates, prior)
 
 
 def tx_failure_model(transactions: DataFrame, split: dt.date | str, model_path: str | None = None,
-                     seed: int = 7, overwrite: bool = False) -> DataFrame:
-    """Train on transactions dated before ``split`` to predict failure from pre-execution
-    fields; score every transaction dated on or after it as ``(hash, p_fail)``.
-
-    Receivers, senders and method selectors enter as smoothed failure rates and volumes learned
-    from the training rows (target encoding by Spark aggregates); a gradient-boosted tree
-    ensemble is fitted on those and the numeric fields. The fitted pipeline is saved to
-    ``model_path`` when given (replacing an existing model only with ``overwrite``).
+                     overwrite: bool = False) -> DataFrame:
+    """Train on transactions dated before ``split``; score every distinct one dated on or after it
+    as ``(hash, p_fail)``.
+
+    The fitted model is saved to ``model_path`` when given (replacing an existing one only with
+    ``overwrite``), for ``FailureModel.load``.
     """
-    rows = failure_features(transactions)
     cut = utc_midnight(as_date(split))
-    train = rows.where(F.col("block_timestamp") < cut).checkpoint()
-    score = rows.where(F.col("block_timestamp") >= cut)
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
-    encodings = {k: _target_stats(train, k).checkpoint() for k in ENCODED}
-    features = [*[f"{k}_rate" for k in ENCODED], *[f"{k}_volume" for k in ENCODED], *NUMERIC]
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(_encode(train, encodings, prior, leave_one_out=True))
+    model = train_failure_model(transactions.where(F.col("block_timestamp") < cut))
     if model_path:
-        writer = model.write().overwrite() if overwrite else model.write()
-        writer.save(model_path)
-        for key, table in encodings.items():
-            table.write.mode("overwrite" if overwrite else "errorifexists").parquet(
-                f"{model_path}_encodings/{key}")
-    scored = model.transform(_encode(score, encodings, prior, leave_one_out=False))
-    return scored.select("hash", vector_to_array("probability")[1].alias("p_fail"))
-
-
-def load_failure_model(path: str) -> PipelineModel:
-    """A saved failure model pipeline."""
-    return PipelineModel.load(path)
+        model.save(model_path, overwrite)
+    later = transactions.where((F.col("block_timestamp") >= cut) & F.col("receipt_status").isNotNull())
+    return model.score(distinct_by_hash(later, PRE_EXECUTION), "hash")
 
 
 def hourly_base_fee(blocks: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import analytics, quality, reports
-from ledgerlens.session import ensure_utc, run_folder
-from ledgerlens.sources.tables import read_blocks, read_transactions
+from ledgerlens.operators import analytics, forks, ledger, quality, reports
+from ledgerlens.session import checkpoint_root, ensure_utc, run_folder
+from ledgerlens.sources.messages import decode_topic
+from ledgerlens.sources.tables import read_blocks, read_messages, read_parquet_table, read_transactions
 
 # The last day of the typed exports; trailing-window reports are anchored here.
 REPORT_AS_OF = "2021-09-08"
@@ -223,3 +224,34 @@ def block_tx_count_check(spark: SparkSession, folder: str) -> DataFrame:
 def tx_block_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions whose block reference disagrees with the stored blocks."""
     return quality.tx_block_consistency(_tx(spark, folder), _blocks(spark, folder))
+
+
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every address's amounts in order, with their running sum."""
+    return ledger.account_statements(_tx(spark, folder))
+
+
+def token_transfers(spark: SparkSession, folder: str, selector: str | None = None) -> DataFrame:
+    """Token transfers decoded from call data; by default those of the selector that most calls have."""
+    txs = _tx(spark, folder)
+    selector = selector or ledger.busiest_selector(txs)
+    return ledger.token_transfers(txs, selector) if selector else ledger.token_transfers(txs)
+
+
+def address_labels_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, failures and wei sent per UTC day and kind of sender."""
+    return ledger.address_labels_daily(_tx(spark, folder), read_parquet_table(spark, folder, "address_labels"))
+
+
+def reorg_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """The block that stays at each contested height, and how many blocks were replaced."""
+    checkpoint_root(ensure_utc(spark))
+    return forks.reorg_depth(read_parquet_table(spark, folder, "header_log"))
+
+
+def transaction_finality(spark: SparkSession, folder: str, settled_at: int = 12) -> DataFrame:
+    """Whether each exported or streamed transaction's block is settled, recent, or off the main chain."""
+    checkpoint_root(ensure_utc(spark))
+    named = _tx(spark, folder).select("hash", "block_hash").unionByName(
+        decode_topic(read_messages(spark, folder), "transaction").select("hash", "block_hash"))
+    return forks.transaction_finality(named, read_parquet_table(spark, folder, "header_log"), settled_at)

@@ -145,9 +145,10 @@ def reason_from_parsed(kind: str) -> Column:
     )
 
 
-def tag_messages(messages: DataFrame) -> DataFrame:
+def tag_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Messages of both topics with ``kind``, ``reason`` (NULL when decodable) and the decoded
     row of each kind as a struct (``transaction`` / ``block``, NULL unless that kind is valid).
+    Columns in ``keep`` are carried in front.
 
     Each payload is parsed once with its topic's schema (typed and as text); the reason and
     the decoded struct both read those parses.
@@ -164,7 +165,7 @@ def tag_messages(messages: DataFrame) -> DataFrame:
         return (F.col("kind") == k) & F.col("reason").isNull()
 
     return tagged.select(
-        "topic", "partition", "offset", F.col("key").cast("string").alias("key"), "kind", "reason",
+        *(keep or []), "topic", "partition", "offset", F.col("key").cast("string").alias("key"), "kind", "reason",
         F.when(valid_of("transaction"), F.col("_typed_transaction")).alias("transaction"),
         F.when(valid_of("block"), F.col("_typed_block")).alias("block"),
     )

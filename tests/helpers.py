@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["tx_export", "block_export", "export_lines", "topic_messages"]
+TABLES = ["tx_export", "block_export", "export_lines", "topic_messages", "header_log", "address_labels"]
 
 
 def norm(v):

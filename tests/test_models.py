@@ -8,7 +8,9 @@ import numpy as np
 import pyspark.sql.functions as F
 
 from ledgerlens.operators import modeling
-from ledgerlens.sources.tables import read_blocks, read_transactions
+from ledgerlens.plans import streams
+from ledgerlens.sources.messages import decode_topic
+from ledgerlens.sources.tables import read_blocks, read_messages, read_transactions
 
 
 def auc(labels: np.ndarray, scores: np.ndarray) -> float:
@@ -29,7 +31,20 @@ def test_failure_model_held_out_auc(spark, data_root, tmp_path):
     assert len(joined) == truth.count() == scored.count()
     assert joined.p_fail.between(0, 1).all()
     assert auc((joined.receipt_status == 0).astype(int).values, joined.p_fail.values) >= 0.70
-    assert modeling.load_failure_model(f"{tmp_path}/model") is not None
+    # The stored model scores the same rows as before, and rows with unseen or missing fields too.
+    model = modeling.FailureModel.load(spark, f"{tmp_path}/model")
+    rows = truth.select("hash", *modeling.PRE_EXECUTION)
+    again = {x.hash: x.p_fail for x in model.score(rows, "hash").collect()}
+    assert again == dict(zip(joined.hash, joined.p_fail, strict=True))
+    odd = rows.limit(1).withColumns({x: F.lit(None).cast(rows.schema[x].dataType) for x in modeling.PRE_EXECUTION})
+    odd = odd.unionByName(odd.withColumn("from_address", F.lit("0xunseen")))
+    assert all(0 <= x.p_fail <= 1 for x in model.score(odd, "hash").collect())
+    # Messages that stream in get the scores of the same fields.
+    folder = f"{data_root}/sf0.001"
+    live = streams.live_failure_scores(spark, folder, f"{tmp_path}/model")
+    messages = decode_topic(read_messages(spark, folder), "transaction", keep=["partition", "offset"]).where("hash IS NOT NULL")
+    want = sorted(map(tuple, model.score(messages, "partition", "offset", "hash").collect()))
+    assert sorted(map(tuple, live.collect())) == want and len(want) == messages.count()
 
 
 def test_base_fee_forecast_covers_next_hour(spark, data_root):

@@ -78,6 +78,11 @@ def test_canonical_chain_walks_parents(spark):
     df2 = spark.createDataFrame([r for r in rows if r.hash != "g9"])
     got = {r.hash: r.depth for r in chain.canonical_chain(df2).collect()}
     assert got == {"h7": 0, "h6": 1, "h5": 2, "h4": 3, "h3": 4, "h2": 5, "h1": 6}
+    # a block that names itself, or a circle of blocks, ends the chain
+    for block, parent in (("h1", "h1"), ("h1", "h5"), ("h7", "h7")):
+        circular = df2.withColumn("parent_hash", F.when(F.col("hash") == block, parent).otherwise(F.col("parent_hash")))
+        want = {"h7": 0} if block == "h7" else got
+        assert {r.hash: r.depth for r in chain.canonical_chain(circular).collect()} == want
 
 
 def test_reconcile_counts_missing_and_extra(spark, small):
