@@ -99,21 +99,26 @@ def post(sets: DataFrame, common: np.ndarray) -> DataFrame:
     return sets.select("key", "values").mapInArrow(choose, "value long, key long")
 
 
-def unlike(one: str, other: str) -> Column:
-    """In how many coordinates two sets differ for certain, from their sketches."""
-    return F.expr("bit_count(" + " | ".join(f"({one}[{i}] ^ {other}[{i}])" for i in range(PLANES)) + ")")
+def sketches_of(sets: DataFrame, side: str) -> DataFrame:
+    """The sets' keys as ``side``, with their size and sketch in columns named after it."""
+    parts = [F.col("sketch")[i].alias(f"{side}{i}") for i in range(PLANES + PARITY)]
+    return sets.select(F.col("key").alias(side), F.col("size").alias(f"size_{side}"), *parts)
 
 
-def may_be_near(one: str, other: str) -> Column:
-    """Whether two sets, given as structs with ``size`` and ``sketch``, can be near copies.
+def unlike() -> Column:
+    """In how many coordinates the sets ``a`` and ``b`` differ for certain, from their sketches."""
+    return F.expr("bit_count(" + " | ".join(f"(a{i} ^ b{i})" for i in range(PLANES)) + ")")
+
+
+def may_be_near() -> Column:
+    """Whether the sets ``a`` and ``b`` of one row can be near copies, by their sizes and sketches.
 
     Sets of similarity 0.8 differ in at most a ninth of their summed sizes, and every unequal
     parity takes an element that only one of them has.
     """
-    sizes = F.expr(f"100 * least({one}.size, {other}.size) >= 80 * greatest({one}.size, {other}.size)")
-    parity = " + ".join(f"bit_count({one}.sketch[{i}] ^ {other}.sketch[{i}])" for i in range(PLANES, PLANES + PARITY))
-    collide = unlike(f"{one}.sketch", f"{other}.sketch") <= COORDINATES - MATCHES
-    return sizes & collide & F.expr(f"9 * ({parity}) <= {one}.size + {other}.size")
+    parity = " + ".join(f"bit_count(a{i} ^ b{i})" for i in range(PLANES, PLANES + PARITY))
+    sizes = F.expr("100 * least(size_a, size_b) >= 80 * greatest(size_a, size_b)")
+    return sizes & (unlike() <= COORDINATES - MATCHES) & F.expr(f"9 * ({parity}) <= size_a + size_b")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -147,12 +152,12 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     """
     signed = store(sign_documents(docs), "near-signatures")
     members = signed.select("doc_id", "mark", "n_shingles", "key")
-    sets = signed.where("key != 0").select("key", "values", F.struct(F.col("n_shingles").alias("size"), "sketch").alias("is"))
+    sets = signed.where("key != 0").select("key", "values", F.col("n_shingles").alias("size"), "sketch")
     sets = store(sets.dropDuplicates(["key"]), "near-signed-sets")
     limit = 10 + sets.count() / RARE
     frequent = sets.select(F.explode("values").alias("value")).groupBy("value").count().where(F.col("count") > limit)
     common = np.sort(np.array([x.value for x in frequent.collect()], np.int64))
-    sketches = sets.select("key", "is")
+    sketches = {side: sketches_of(sets, side) for side in "ab"}
 
     by_value = Window.partitionBy("value").orderBy("key")
     posted = post(sets, common).withColumns({"before": F.lag("key").over(by_value), "after": F.lead("key").over(by_value)})
@@ -162,11 +167,10 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     # it in the order of keys, which is random. Of either kind, confirm the likest.
     busiest = F.max(F.struct("count", "key")).over(Window.partitionBy("value"))["key"]
     others = met.join(met.groupBy("key").count(), "key").select("key", "after", busiest.alias("centre"))
-    others = others.select("key", F.posexplode(F.array("centre", "after")).alias("kind", "other_key"))
-    one, other = sketches.toDF("key", "one"), sketches.toDF("other_key", "other")
-    near = others.where("key != other_key").distinct().join(one, "key").join(other, "other_key").where(may_be_near("one", "other"))
-    likest = near.groupBy("key", "kind").agg(F.min(F.struct(unlike("one.sketch", "other.sketch"), "other_key"))["other_key"].alias("likest"))
-    pairs = store(likest.select(F.least("key", "likest").alias("a"), F.greatest("key", "likest").alias("b")).distinct(), "near-pairs")
+    others = others.select(F.col("key").alias("a"), F.posexplode(F.array("centre", "after")).alias("kind", "b")).where("a != b").distinct()
+    near = others.join(sketches["a"], "a").join(sketches["b"], "b").where(may_be_near())
+    likest = near.groupBy("a", "kind").agg(F.min(F.struct(unlike(), "b"))["b"].alias("b"))
+    pairs = store(likest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-pairs")
     links = store(confirm(pairs, docs, members), "near-links")
     roots = link_components(links)
 
@@ -174,12 +178,15 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     # are in the same class of sizes or in the next.
     whole = Window.partitionBy("value")
     placed = met.join(roots, met["key"] == roots["node"], "left").select("value", "key", F.coalesce("component", "key").alias("root"))
-    apart = placed.withColumns({"low": F.min("root").over(whole), "high": F.max("root").over(whole)}).where("low < high")
-    size_class = F.floor(F.log(F.col("is.size")) / np.log(1.25)).alias("class")
-    apart = store(apart.join(sketches, "key").select("value", "key", "root", "is", size_class), "near-apart")
-    larger = apart.select("value", F.explode(F.array("class", F.col("class") - 1)).alias("class"), F.col("key").alias("b"), F.col("root").alias("other_root"), F.col("is").alias("other"))
-    rest = apart.join(larger, ["value", "class"]).where("root != other_root AND is.size <= other.size").where(may_be_near("is", "other"))
-    rest = rest.select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct()
+    apart = placed.withColumns({"low": F.min("root").over(whole), "high": F.max("root").over(whole)})
+    apart = store(apart.where("low < high").select("value", "key", "root"), "near-apart")
+    one, other = (apart.withColumnsRenamed({"key": side, "root": f"root_{side}"}).join(sketches[side], side) for side in "ab")
+    one = one.withColumn("class", F.floor(F.log("size_a") / np.log(1.25)))
+    upper = F.floor(F.log("size_b") / np.log(1.25))
+    other = other.withColumn("class", F.explode(F.array(upper, upper - 1)))
+    order = "root_a != root_b AND (size_a < size_b OR size_a = size_b AND a < b)"
+    rest = one.join(other, ["value", "class"]).where(order).where(may_be_near())
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     rest = store(rest.join(pairs, ["a", "b"], "left_anti"), "near-rest")
     if not rest.isEmpty():
         roots = link_components(links.unionByName(store(confirm(rest, docs, members), "near-more-links")))
