@@ -121,21 +121,38 @@ def may_be_near() -> Column:
     return sizes & (unlike() <= COORDINATES - MATCHES) & F.expr(f"9 * ({parity}) <= size_a + size_b")
 
 
+def mark_filter(marks: DataFrame) -> bytes:
+    """A bitmap with the bit of every ``mark``, modulo its size: 16 bits for each mark, 16 MB at most."""
+    bits = 1 << min(27, max(15, (16 * marks.count()).bit_length()))
+    slot = F.pmod("mark", F.lit(bits))
+    pages = marks.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 32768).alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
+    found = bytearray(bits // 8)
+    for row in pages.collect():
+        found[row.page * 4096 : (row.page + 1) * 4096] = row.bits
+    return bytes(found)
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of sets whose similarity is at least 0.8, compared in full.
 
-    Only documents whose set is in a pair are read again, one for each set.
+    Only the sets in pairs are sent on, each from one document. A bitmap tells the tasks which
+    these are; the join drops the few that it lets through besides.
     """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = store(members.join(wanted, "key").groupBy("key").agg(F.min("mark").alias("mark")), "near-wanted")
+    shared = docs.sparkSession.sparkContext.broadcast(mark_filter(wanted))
 
     def list_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
+            slots = batch.column(0).to_numpy() % (8 * len(bits))
+            batch = batch.filter(pa.array(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1))
             found = pa.array([shingles(x).view(np.int64) for x in batch.column(1).to_pylist()], pa.list_(pa.int64()))
-            yield pa.record_batch([batch.column(0), found], ["key", "elements"])
+            yield pa.record_batch([batch.column(0), found], ["mark", "elements"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = store(members.join(wanted, "key").groupBy("key").agg(F.min("mark").alias("wanted")), "near-wanted")
-    texts = docs.select(row_mark().alias("mark"), text_or_empty().alias("text")).join(wanted, F.col("mark") == F.col("wanted"))
-    sets = store(texts.select("key", "text").mapInArrow(list_elements, "key long, elements array<long>").dropDuplicates(["key"]), "near-sets")
+    texts = docs.select(row_mark().alias("mark"), text_or_empty().alias("text"))
+    sets = texts.mapInArrow(list_elements, "mark long, elements array<long>").join(wanted, "mark").select("key", "elements")
+    sets = store(sets.dropDuplicates(["key"]), "near-sets")
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(100 * common >= 80 * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
