@@ -311,9 +311,10 @@ def new_addresses_daily(transactions: DataFrame) -> DataFrame:
 def gas_price_percentiles_daily(transactions: DataFrame, percents=(50, 90, 99)) -> DataFrame:
     """Exact nearest-rank gas price percentiles per UTC day.
 
-    The p-th percentile is the smallest price v with at least ceil(p/100 * n) of the day's
-    prices <= v, computed with integer arithmetic. Prices are first reduced to
-    ``(day, price, count)``, so the per-day running count covers distinct prices, not rows.
+    The p-th percentile is the smallest price v with at least ceil(p/100 * n) of the day's prices
+    <= v. It is found by selection: prices are counted by their highest 16 bits, then, inside the
+    range that holds the wanted rank, by the next 16, until the price itself is left. So no task
+    ranks a whole day, only the at most 65,536 ranges of one step.
     """
     txs = distinct_by_hash(transactions, ["block_timestamp", "gas_price"]).where(
         F.col("gas_price").isNotNull()
@@ -321,15 +322,23 @@ def gas_price_percentiles_daily(transactions: DataFrame, percents=(50, 90, 99))
     counts = txs.groupBy(utc_date("block_timestamp").alias("tx_date"), "gas_price").agg(
         F.count(F.lit(1)).alias("c")
     )
-    w = Window.partitionBy("tx_date").orderBy("gas_price")
-    ranked = counts.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
-        .withColumn("n", F.sum("c").over(Window.partitionBy("tx_date")))
-    aggs = [F.first("n").alias("transactions"), F.min("gas_price").alias("min_gas_price")]
-    for p in percents:
-        need = F.floor((F.col("n") * p + 99) / 100)
-        aggs.append(F.min(F.when(F.col("cum") >= need, F.col("gas_price"))).alias(f"p{p}"))
-    aggs.append(F.max("gas_price").alias("max_gas_price"))
-    return ranked.groupBy("tx_date").agg(*aggs)
+    days = counts.groupBy("tx_date").agg(
+        F.sum("c").alias("transactions"), F.min("gas_price").alias("min_gas_price"), F.max("gas_price").alias("max_gas_price")
+    )
+    wanted = days.select("tx_date", "transactions", F.explode(F.array(*map(F.lit, percents))).alias("p")).select(
+        "tx_date", "p", F.expr("(transactions * p + 99) div 100").alias("rank"), F.lit(0).cast("bigint").alias("within")
+    )
+    order = Window.partitionBy("tx_date", "p").orderBy("range")
+    for bits in (48, 32, 16, 0):
+        here = F.shiftright("gas_price", bits)
+        within = F.lit(0).cast("bigint") if bits == 48 else F.shiftright("gas_price", bits + 16)
+        ranges = counts.groupBy("tx_date", within.alias("within"), here.alias("range")).agg(F.sum("c").alias("c"))
+        upto = wanted.join(ranges, ["tx_date", "within"]).withColumn("upto", F.sum("c").over(order))
+        wanted = upto.where("upto >= rank AND upto - c < rank").select(
+            "tx_date", "p", (F.col("rank") - F.col("upto") + F.col("c")).alias("rank"), F.col("range").alias("within")
+        )
+    found = wanted.groupBy("tx_date").agg(*[F.max(F.when(F.col("p") == p, F.col("within"))).alias(f"p{p}") for p in percents])
+    return days.join(found, "tx_date").select("tx_date", "transactions", "min_gas_price", *[f"p{p}" for p in percents], "max_gas_price")
 
 
 def value_histogram(transactions: DataFrame) -> DataFrame:

@@ -5,16 +5,19 @@ Message order is broker time, then partition, then offset: the latest message of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.schemas import BLOCK_COLUMNS
+from ledgerlens.sources.versions import BucketedTable
 
 # Delivery order of a message: broker time, then partition, then offset.
-DELIVERY_ORDER = ["broker_time", "partition", "offset"]
+DELIVERY_TYPES = {"broker_time": T.TimestampType(), "partition": T.IntegerType(), "offset": T.LongType()}
+DELIVERY_ORDER = list(DELIVERY_TYPES)
 
 
-def latest_per_key(rows: DataFrame, key: str, columns: list[str], order: list[str] = DELIVERY_ORDER) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str | list[str], columns: list[str], order: list[str] = DELIVERY_ORDER) -> DataFrame:
     """One row per ``key``: the ``columns`` of the row that is last in ``order``.
 
     ``max_by`` is a plain aggregate, so the choice is made partially on each partition before
@@ -148,49 +151,40 @@ SELECT number, hash, CAST(depth AS BIGINT) AS depth FROM c
 """
 
 
-BUCKET = "_bucket"
-
-
-def hash_bucket(key: str, buckets: int = 64):
+def hash_bucket(key: str, buckets: int = 64) -> Column:
     """Bucket of a text key: a stable hash modulo ``buckets``."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
 
 
-def height_bucket(key: str = "number", heights: int = 10_000):
+def height_bucket(key: str = "number", heights: int = 10_000) -> Column:
     """Bucket of a block height: consecutive ranges of ``heights`` heights, so new blocks touch
     only the newest buckets."""
     return F.floor(F.col(key) / F.lit(heights)).cast("bigint")
 
 
-def create_keyed_table(rows: DataFrame, path: str, bucket, mode: str = "errorifexists") -> None:
-    """Store ``rows`` as a Parquet table partitioned by the bucket of its key (an existing
-    ``path`` is an error unless ``mode`` says otherwise)."""
-    rows.withColumn(BUCKET, bucket).write.mode(mode).partitionBy(BUCKET).parquet(path)
-
+def create_keyed_table(rows: DataFrame, path: str, bucket: Column) -> BucketedTable:
+    """Store ``rows`` in the buckets of their keys, ready for ``merge_into_table``.
 
-def read_keyed_table(spark, path: str) -> DataFrame:
-    """A table stored by ``create_keyed_table``, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    Rows without the columns of a delivery count as older than any message.
+    """
+    for name, kind in DELIVERY_TYPES.items():
+        if name not in rows.columns:
+            rows = rows.withColumn(name, F.lit(None).cast(kind))
+    table = BucketedTable(path, rows.schema)
+    table.replace(rows, bucket)
+    return table
 
 
-def merge_into_table(spark, path: str, updates: DataFrame, key: str, bucket, staging: str) -> None:
-    """Upsert ``updates`` (one row per key) into the bucketed table at ``path`` in place.
+def merge_into_table(table: BucketedTable, updates: DataFrame, key: str | list[str], bucket: Column) -> None:
+    """Merge ``updates`` into a stored table; of each key, the latest delivery stays.
 
-    Only buckets that receive an update are read, merged and rewritten: the merged buckets are
-    first written to ``staging`` (a new folder; a table cannot be overwritten while it is being
-    read), then
-    replace their partitions with a dynamic partition overwrite. Other buckets are untouched,
-    and merging the same updates again leaves the table unchanged.
+    Only buckets that receive an update are read and written. The stored rows keep their place in
+    the delivery order, so a late, older message doesn't replace a newer one, and merging the same
+    updates again changes nothing. Readers see all of a merge or nothing of it.
     """
-    tagged = updates.withColumn(BUCKET, bucket)
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(*touched))
-    kept = current.join(tagged.select(key), on=key, how="left_anti").select(*current.columns)
-    merged = kept.unionByName(tagged.select(*current.columns))
-    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.parquet(staging).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    )
+    spark = updates.sparkSession
+    touched = [row[0] for row in updates.select(bucket.cast("string")).distinct().collect()]
+    if touched:
+        columns = table.schema.fieldNames()
+        both = table.read(spark, touched).unionByName(updates.select(*columns))
+        table.replace(latest_per_key(both, key, columns), bucket)

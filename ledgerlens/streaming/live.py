@@ -153,18 +153,23 @@ def hourly_gas_price_sliding(messages: DataFrame) -> DataFrame:
     return sliding_gas_price(latest_transactions(decoded_transactions_with_meta(messages)))
 
 
-def repeated_deliveries_marked(messages: DataFrame, horizon_seconds: int = 600) -> DataFrame:
+def payload_digest() -> Column:
+    """What stands for a message's payload when deliveries are compared; NULL for a NULL payload."""
+    return F.sha2(F.col("value"), 256)
+
+
+def repeated_deliveries_marked(messages: DataFrame, horizon_seconds: int = 600, digest: Column | None = None) -> DataFrame:
     """Messages with ``_repeat``: an earlier message (broker time, partition, offset) of the same
     topic, key and payload arrived at most the horizon before it. NULL payloads never repeat.
 
     The window is keyed by (topic, key, payload digest): a group holds the deliveries of one
     message, a handful of rows.
     """
-    digest = F.sha2(F.col("value"), 256)
+    digest = payload_digest() if digest is None else digest
     w = Window.partitionBy("topic", "key", digest).orderBy("timestamp", "partition", "offset")
     prev = F.lag("timestamp").over(w)
     gap = F.unix_micros("timestamp") - F.unix_micros(prev)
-    repeat = F.col("value").isNotNull() & prev.isNotNull() & (gap <= horizon_seconds * 1_000_000)
+    repeat = digest.isNotNull() & prev.isNotNull() & (gap <= horizon_seconds * 1_000_000)
     return messages.withColumn("_repeat", F.coalesce(repeat, F.lit(False)))
 
 

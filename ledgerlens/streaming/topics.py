@@ -29,6 +29,33 @@ class TopicSource:
     options: dict = field(default_factory=dict)
 
 
+def kafka_read_options(
+    options: dict[str, str], topics: list[str], starting_offsets: str = "earliest", max_messages_per_trigger: int | None = None,
+) -> dict[str, str]:
+    """Options of Spark's Kafka reader for ``topics``.
+
+    ``options`` names the brokers in ``kafka.bootstrap.servers`` and may hold any other setting of
+    the reader or, behind ``kafka.``, of the consumer; it can't change what the arguments set.
+    """
+    own = {"subscribe": ",".join(topics), "startingOffsets": starting_offsets}
+    if max_messages_per_trigger:
+        own["maxOffsetsPerTrigger"] = str(max_messages_per_trigger)
+    return _with_brokers(options) | own
+
+
+def kafka_write_options(options: dict[str, str], acks: str = "all") -> dict[str, str]:
+    """Options of Spark's Kafka writer; a message counts as sent once ``acks`` replicas have it."""
+    if acks not in ("all", "-1", "0", "1"):
+        raise ValueError(f"acks must be all, -1, 0 or 1, not {acks!r}")
+    return _with_brokers(options) | {"kafka.acks": acks}
+
+
+def _with_brokers(options: dict[str, str]) -> dict[str, str]:
+    if not options.get("kafka.bootstrap.servers"):
+        raise ValueError("name the brokers in the option kafka.bootstrap.servers")
+    return dict(options)
+
+
 def read_topic_stream(
     spark: SparkSession,
     source: TopicSource,
@@ -45,15 +72,8 @@ def read_topic_stream(
     messages holds when files were landed with at most that many messages each.
     """
     if source.format == "kafka":
-        reader = (
-            spark.readStream.format("kafka")
-            .options(**source.options)
-            .option("subscribe", ",".join(topics))
-            .option("startingOffsets", starting_offsets)
-        )
-        if max_messages_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_messages_per_trigger))
-        return reader.load()
+        settings = kafka_read_options(source.options, topics, starting_offsets, max_messages_per_trigger)
+        return spark.readStream.format("kafka").options(**settings).load()
     if source.format == "files":
         reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**source.options)
         if max_files_per_trigger:
@@ -65,8 +85,8 @@ def read_topic_stream(
 def land_messages(messages: DataFrame, path: str, max_messages_per_file: int | None = None) -> None:
     """Append messages (Kafka record layout) to a file topic folder.
 
-    Rows are range-partitioned by broker time, so files arrive roughly in time order, and
-    each file holds at most ``max_messages_per_file`` messages when given.
+    Each file is sorted by broker time, partition and offset, and holds at most
+    ``max_messages_per_file`` messages when given.
     """
     writer = messages.select(*MESSAGE_SCHEMA.fieldNames()).sortWithinPartitions(
         "timestamp", "partition", "offset"
@@ -84,10 +104,7 @@ def publish(messages: DataFrame, target: TopicSource, acks: str = "all") -> None
     the send time.
     """
     if target.format == "kafka":
-        (
-            messages.select("topic", "key", "value").write.format("kafka")
-            .options(**target.options).option("kafka.acks", acks).save()
-        )
+        messages.select("topic", "key", "value").write.format("kafka").options(**kafka_write_options(target.options, acks)).save()
         return
     stamped = messages.select(
         F.col("key").cast("binary").alias("key"),

@@ -168,3 +168,21 @@ def test_long_quoted_fields_are_counted_once(spark):
     line = '"' + "a,\"\"b" * 25_000 + '",x'
     row = spark.createDataFrame([(line,)], "line string").select(csv_export.field_count(F.col("line"))).first()
     assert row[0] == 2
+
+
+def test_line_numbers_of_files_read_in_splits(spark, tmp_path):
+    # Made-up lines of many lengths, some empty or ending in a carriage return, in files of many splits.
+    files = {f"transactions/{name}.csv": [f"{name}{i}" + "x" * (i * 7 % 90) + "\r" * (i % 3 == 0) if i % 11 else "" for i in range(n)]
+             for name, n in (("a", 3000), ("b", 1), ("c", 1201))}
+    for name, lines in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join(lines) + ("\n" if name != "transactions/c.csv" else ""), newline="")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = csv_export.read_shard_lines(spark, str(tmp_path), kinds=("transaction",)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = {(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pyspark.sql.functions as F
+import pytest
 from pyspark.sql import Row
 
 from ledgerlens.operators import chain, reports
@@ -108,12 +109,43 @@ def test_storage_jobs_match_reference_sql(spark, small):
     assert_same_rows(messaging.sql_over_views(spark, small), reports.DAILY_TRANSACTION_STATS_SQL, small)
 
 
-def test_merge_into_table_in_place_is_idempotent(spark, tmp_path):
-    table = f"{tmp_path}/t"
+def test_merge_into_table_keeps_the_latest_delivery(spark, tmp_path):
     rows = spark.createDataFrame([(n, f"v{n}") for n in range(0, 50)], "number bigint, v string")
-    chain.create_keyed_table(rows, table, chain.height_bucket("number", 10))
-    updates = spark.createDataFrame([(5, "new5"), (55, "new55")], "number bigint, v string")
-    for i in range(2):
-        chain.merge_into_table(spark, table, updates, "number", chain.height_bucket("number", 10), f"{tmp_path}/s{i}")
-    got = {r.number: r.v for r in chain.read_keyed_table(spark, table).collect()}
-    assert len(got) == 51 and got[5] == "new5" and got[55] == "new55" and got[7] == "v7"
+    bucket = chain.height_bucket("number", 10)
+    table = chain.create_keyed_table(rows, f"{tmp_path}/t", bucket)
+
+    def update(*rows):
+        at = dt.datetime(2021, 9, 1)
+        rows = [(n, v, at + dt.timedelta(minutes=minute), 0, minute) for n, v, minute in rows]
+        return spark.createDataFrame(rows, "number bigint, v string, broker_time timestamp, partition int, offset bigint")
+
+    for _ in range(2):  # merging the same updates again changes nothing
+        chain.merge_into_table(table, update((5, "new5", 3), (55, "new55", 3)), "number", bucket)
+        got = {r.number: r.v for r in table.read(spark).collect()}
+        assert len(got) == 51 and got[5] == "new5" and got[55] == "new55" and got[7] == "v7"
+    chain.merge_into_table(table, update((5, "older", 2), (7, "new7", 2)), "number", bucket)
+    got = {r.number: r.v for r in table.read(spark).collect()}
+    assert got[5] == "new5" and got[7] == "new7"
+
+
+def test_stopped_merge_loses_no_row(spark, tmp_path):
+    rows = spark.range(100).select(F.col("id").alias("number"))
+    bucket = chain.height_bucket("number", 10)
+    table = chain.create_keyed_table(rows, f"{tmp_path}/t", bucket)
+    before = table.read(spark)
+    broken = table.read(spark, ["1", "2"]).withColumn("number", F.when(F.col("number") == 25, F.raise_error(F.lit("stopped halfway"))).otherwise(F.col("number")))
+    with pytest.raises(Exception, match="stopped halfway"):
+        table.replace(broken, bucket)
+    assert table.read(spark).count() == 100
+    table.replace(before.where("number = 11"), bucket, ["1", "2"])  # bucket 2 is left without rows
+    assert table.read(spark).count() == 81 and table.read(spark, ["2"]).count() == 0
+    assert before.count() == 100
+
+
+def test_stored_table_removes_only_what_it_replaced(spark, tmp_path):
+    table = chain.create_keyed_table(spark.range(20).toDF("number"), f"{tmp_path}/t", chain.height_bucket("number", 10))
+    table.keep_seconds = -1
+    for _ in range(4):
+        table.replace(table.read(spark, ["0"]), chain.height_bucket("number", 10))
+    assert table.read(spark).count() == 20
+    assert len(list((tmp_path / "t" / "parts").iterdir())) <= 4

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyspark.sql.functions as F
 import pytest
+from pyspark.sql import types as T
 
 from ledgerlens.operators import reports
 from ledgerlens.plans import streams
@@ -78,6 +81,22 @@ def test_stream_dedupe_equals_exact_rule(spark, folder, messages):
     same(streams.stream_dedupe_messages(spark, folder), live.dedupe_deliveries(messages))
 
 
+def test_repeats_are_exact_in_any_order(spark, tmp_path):
+    from ledgerlens.schemas import MESSAGE_SCHEMA
+    from ledgerlens.sources.versions import BucketedTable
+
+    # Made-up deliveries: the same two payloads and a missing one every few minutes, in three batches.
+    start = dt.datetime(2021, 9, 1)
+    rows = [(b"k", None if i % 5 == 4 else bytes([i % 2]), "eth_blocks", 0, i, start + dt.timedelta(minutes=i * i % 97), 0) for i in range(40)]
+    index = BucketedTable(f"{tmp_path}/index", T.StructType([
+        *[MESSAGE_SCHEMA[c] for c in ("topic", "partition", "offset", "key", "timestamp")], T.StructField("digest", T.StringType())]))
+    kept = BucketedTable(f"{tmp_path}/kept", MESSAGE_SCHEMA)
+    for part in (rows[30:], rows[:15], rows[15:30], rows[:15]):  # the last one is run again
+        streams.drop_repeats(spark.createDataFrame(part, MESSAGE_SCHEMA), index, kept, 600)
+    want = live.dedupe_deliveries(spark.createDataFrame(rows, MESSAGE_SCHEMA), 600)
+    assert 8 < same(kept.read(spark).select(*want.columns), want) < 40
+
+
 def test_failed_stream_stops_the_other(spark, folder, tmp_path):
     from ledgerlens.streaming.ingest import run_until_failure, start_ingest
     from ledgerlens.streaming.sinks import FileTableSink
@@ -116,16 +135,47 @@ def test_streamed_merge_equals_batch_merge(spark, folder, tmp_path):
     from ledgerlens.sources.tables import read_blocks
     from ledgerlens.streaming.topics import TopicSource, land_messages, read_topic_stream
 
-    table = f"{tmp_path}/blocks"
     bucket = chain.height_bucket("number", 100)
-    chain.create_keyed_table(chain.one_block_per_height(read_blocks(spark, folder)), table, bucket)
+    table = chain.create_keyed_table(chain.one_block_per_height(read_blocks(spark, folder)), f"{tmp_path}/blocks", bucket)
     source = TopicSource(format="files", path=f"{tmp_path}/topic")
     land_messages(read_messages(spark, folder).where(F.col("topic") == "eth_blocks"), source.path,
                   max_messages_per_file=4)
     stream = read_topic_stream(spark, source, ["eth_blocks"], max_files_per_trigger=1)
-    q = streams.merge_stream(spark, stream, "block", table, "number", bucket, f"{tmp_path}/ck", f"{tmp_path}/work",
-                             trigger={"availableNow": True})
+    q = streams.merge_stream(stream, "block", table, "number", bucket, f"{tmp_path}/ck", trigger={"availableNow": True})
     q.awaitTermination()
-    got = chain.read_keyed_table(spark, table)
+    got = table.read(spark)
     same(got.select(*messaging.upsert_blocks_by_height(spark, folder).columns),
          messaging.upsert_blocks_by_height(spark, folder))
+
+
+def test_snapshot_stays_readable_while_it_is_renewed(spark, tmp_path):
+    from ledgerlens.streaming.sinks import SnapshotSink
+
+    sink = SnapshotSink(f"{tmp_path}/table", keep_seconds=3600)
+    sink.write_batch(spark.range(5), 0)
+    before = sink.read(spark)
+    sink.write_batch(spark.range(7), 1)
+    assert (before.count(), sink.read(spark).count()) == (5, 7)
+    sink.keep_seconds = 0
+    sink.write_batch(spark.range(9), 2)
+    assert sink.read(spark).count() == 9 and len(sink.table.written) == 1
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
+def test_revisions_equal_whole_versions(spark, data_root, name):
+    from ledgerlens.operators import revisions
+    from tests.helpers import assert_same_rows
+
+    folder = f"{data_root}/{name}"
+    assert assert_same_rows(streams.report_revisions(spark, folder), revisions.report_revisions_sql(), folder) > 0
+
+
+def test_table_as_known_on_a_day(spark, folder, messages):
+    from ledgerlens.operators import revisions
+
+    stored = revisions.arrivals(messages)
+    days = sorted(r[0] for r in stored.select("known_date").distinct().collect())
+    for day in (days[0], days[-1]):
+        rows = revisions.known_by(stored, day)
+        seen = stored.where(F.col("known_date") <= F.lit(day))
+        assert rows.count() == seen.select("hash").distinct().count() and rows.columns == TRANSACTION_COLUMNS
