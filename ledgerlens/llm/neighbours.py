@@ -26,6 +26,8 @@ SAMPLE = 20_000
 BRANCHES, LEAF = 8, 100
 #: Queries with exact neighbours for the calibration, and the share of these to be found.
 CALIBRATION, RECALL = 400, 0.97
+#: Compared pairs that a task holds at once; it then keeps the best ones of each query.
+HELD = 1_000_000
 
 
 @dataclass
@@ -131,6 +133,16 @@ def _best(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np
     return at, of, (queries[at] * rows[of]).sum(1)
 
 
+def _best_of_each(queries: np.ndarray, keys: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that are among the ``k`` best of their query, ties with the last one included."""
+    order = np.lexsort([-scores, queries])
+    queries, keys, scores = queries[order], keys[order], scores[order]
+    firsts = np.flatnonzero(np.r_[True, queries[1:] != queries[:-1]])
+    sizes = np.diff(firsts, append=len(queries))
+    kept = scores >= np.repeat(scores[firsts + np.minimum(sizes, k) - 1], sizes)
+    return queries[kept], keys[kept], scores[kept]
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = RECALL) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query, its ``k`` nearest vectors but itself.
 
@@ -197,10 +209,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
                 yield pa.record_batch([pa.array([leaf], pa.int32()), *lists], ["leaf", "queries", "points"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best vectors of each query over all blocks that the task meets."""
+        held, size = [], 0
+
+        def whole() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            return _best_of_each(*[np.concatenate(x) for x in zip(*held, strict=True)], k + 1)
+
         for batch in batches:
             for keys, vectors, queries, points in zip(*batch.columns, strict=True):
                 at, of, scores = _best(_matrix(points.values), _matrix(vectors.values), k + 1)
-                yield pa.record_batch([queries.values.take(pa.array(at)), keys.values.take(pa.array(of)), pa.array(scores)], ["query", "key", "score"])
+                held.append((queries.values.to_numpy()[at], keys.values.to_numpy()[of], scores))
+                size += len(at)
+                if size > HELD:
+                    held = [whole()]
+                    size = len(held[0][0])
+                if size > HELD // 2 and len(held) == 1:  # so many queries that holding them gains little
+                    yield pa.record_batch([pa.array(x) for x in held[0]], ["query", "key", "score"])
+                    held, size = [], 0
+        if held:
+            yield pa.record_batch([pa.array(x) for x in whole()], ["query", "key", "score"])
 
     routed = asking.mapInArrow(route, "leaf int, queries array<long>, points array<array<double>>")
     met = indexed.join(routed, "leaf").select("keys", "vectors", "queries", "points").mapInArrow(compare, "query long, key long, score double")
