@@ -24,7 +24,7 @@ from ledgerlens.llm.hashing import run_hashes, word_hashes
 
 #: 32-bit lanes that are random for each paragraph.
 IDENTITY_LANES = 8
-#: 16-bit lanes that sum marks; likeness has a standard error of about one over their root.
+#: 32-bit lanes that sum marks; likeness has a standard error of about one over their root.
 LIKENESS_LANES = 256
 #: Words in a run.
 RUN = 3
@@ -35,7 +35,7 @@ class Fingerprint:
 
     def __init__(self, identity: np.ndarray | None = None, likeness: np.ndarray | None = None):
         self.identity = np.zeros(IDENTITY_LANES, np.uint32) if identity is None else identity
-        self.likeness_lanes = np.zeros(LIKENESS_LANES, np.uint16) if likeness is None else likeness
+        self.likeness_lanes = np.zeros(LIKENESS_LANES, np.uint32) if likeness is None else likeness
 
     @classmethod
     def of(cls, text: str) -> Fingerprint:
@@ -56,7 +56,7 @@ class Fingerprint:
         bits = np.concatenate([run_hashes(words, RUN)[whole], words[few]])
         signs = 1.0 - 2.0 * ((bits >> np.uint64(60)) & np.uint64(1)).astype(float)
         sums = np.bincount((bits % np.uint64(LIKENESS_LANES)).astype(np.int64), signs, LIKENESS_LANES)
-        return cls(identity, sums.astype(np.int64).astype(np.uint16))
+        return cls(identity, sums.astype(np.int64).astype(np.uint32))
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.identity + other.identity, self.likeness_lanes + other.likeness_lanes)
@@ -77,13 +77,13 @@ class Fingerprint:
     def parse(cls, text: str) -> Fingerprint:
         """The fingerprint that ``str`` wrote."""
         data = base64.b64decode(text)
-        return cls(np.frombuffer(data, "<u4", IDENTITY_LANES), np.frombuffer(data, "<u2", LIKENESS_LANES, 4 * IDENTITY_LANES))
+        return cls(np.frombuffer(data, "<u4", IDENTITY_LANES), np.frombuffer(data, "<u4", LIKENESS_LANES, 4 * IDENTITY_LANES))
 
     def likeness(self, other: Fingerprint) -> float:
         """1 for equal multisets, about the share of common runs for others, near 0 without any."""
         if (self.identity == other.identity).all():
             return 1.0
-        a, b = self.likeness_lanes.view(np.int16).astype(float), other.likeness_lanes.view(np.int16).astype(float)
+        a, b = self.likeness_lanes.view(np.int32).astype(float), other.likeness_lanes.view(np.int32).astype(float)
         longest = max(a @ a, b @ b)
         return float(min(1.0, max(0.0, a @ b / longest))) if longest else 0.0
 

@@ -96,6 +96,11 @@ def test_targets_end_at_what_sources_can_give(spark):
     assert got == {"a": 30.0, "b": 770.0, "c": 300.0, None: 15.0}
 
 
+def test_likeness_of_long_repetitive_texts():
+    long, half = Fingerprint.of("so " * 70_000), Fingerprint.of("so " * 35_000 + "different words here " * 10)
+    assert abs(long.likeness(half) - 0.5) < 0.05 and Fingerprint.parse(str(long)).likeness(half) == long.likeness(half)
+
+
 def test_fingerprints_add_up_and_measure_likeness(odd_docs):
     a, b = "one two three four\nfive", "six seven eight nine\n\nx"
     assert Fingerprint.of(a) + Fingerprint.of(b) == Fingerprint.of(f"{b}\n{a}") != Fingerprint.of(a)
