@@ -308,6 +308,27 @@ def new_addresses_daily(transactions: DataFrame) -> DataFrame:
     return first.groupBy("tx_date").agg(F.count(F.lit(1)).alias("new_addresses"))
 
 
+def sender_retention(transactions: DataFrame) -> DataFrame:
+    """Per week of first sending and week after it: how many of these addresses send again.
+
+    Weeks are Monday to Sunday in UTC. An address is reduced to the set of its active weeks, so
+    what is grouped grows with the calendar and not with an address's transactions.
+    """
+    txs = distinct_by_hash(transactions, ["block_timestamp", "from_address"])
+    week = F.date_trunc("week", "block_timestamp").cast("date")
+    senders = txs.groupBy(lower_address("from_address").alias("sender")).agg(F.collect_set(week).alias("weeks"))
+    seen = senders.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    active = seen.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active"))
+    cohorts = active.where("week = cohort_week").select("cohort_week", F.col("active").alias("cohort_size"))
+    last = active.agg(F.max("week").alias("last"))
+    weeks = cohorts.crossJoin(F.broadcast(last)).select(
+        "cohort_week", "cohort_size", F.explode(F.expr("sequence(cohort_week, last, interval 7 days)")).alias("week"))
+    out = weeks.join(active, ["cohort_week", "week"], "left").select(
+        "cohort_week", F.expr("int(datediff(week, cohort_week) / 7)").alias("week_no"), "cohort_size",
+        F.coalesce("active", F.lit(0)).alias("active"))
+    return out.withColumn("retention", F.col("active") / F.col("cohort_size"))
+
+
 def gas_price_percentiles_daily(transactions: DataFrame, percents=(50, 90, 99)) -> DataFrame:
     """Exact nearest-rank gas price percentiles per UTC day.
 
@@ -506,3 +527,14 @@ SELECT CAST(length(CAST(CAST(value AS HUGEINT) AS VARCHAR)) - 19 AS INTEGER) AS
        COUNT(*) AS transfers, CAST(SUM(value) AS DECIMAL(38,0)) AS value_wei
 FROM {_TX} WHERE value > 0 GROUP BY 1
 """
+
+SENDER_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT lower(from_address) AS s, CAST(date_trunc('week', timezone('UTC', block_timestamp)) AS DATE) AS w FROM {_TX}),
+c AS (SELECT s, MIN(w) AS cohort FROM a GROUP BY s),
+n AS (SELECT cohort, COUNT(*) AS size FROM c GROUP BY cohort),
+k AS (SELECT cohort, size, unnest(range(0, (SELECT MAX(w) FROM a) - cohort + 1, 7)) AS days FROM n)
+SELECT k.cohort AS cohort_week, CAST(days // 7 AS INT) AS week_no, size AS cohort_size,
+       COUNT(a.s) AS active, COUNT(a.s) / size AS retention
+FROM k JOIN c ON c.cohort = k.cohort LEFT JOIN a ON a.s = c.s AND a.w = k.cohort + CAST(days AS INT)
+GROUP BY k.cohort, days, size
+"""

@@ -120,6 +120,11 @@ def failure_rate_by_contract(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.failure_rate_by_contract(_tx(spark, folder), min_transactions=100)
 
 
+def sender_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the addresses first seen sending in a week, how many send in each later week."""
+    return analytics.sender_retention(_tx(spark, folder))
+
+
 def method_selector_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Calls and failures per UTC day and method selector."""
     return analytics.method_selector_counts(_tx(spark, folder))

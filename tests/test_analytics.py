@@ -14,6 +14,7 @@ NAMES = [
     "block_utilization_daily", "failure_rate_by_contract", "method_selector_counts",
     "contract_creations_daily", "whale_transfers", "rolling_7day_volume", "miner_rank_by_day",
     "hourly_activity_rollup", "new_addresses_daily", "gas_price_percentiles_daily", "value_histogram",
+    "sender_retention",
 ]
 
 
