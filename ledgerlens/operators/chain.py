@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.schemas import BLOCK_COLUMNS
-from ledgerlens.sources.versions import BucketedTable
+from ledgerlens.sources.versions import BUCKET, BucketedTable
 
 # Delivery order of a message: broker time, then partition, then offset.
 DELIVERY_TYPES = {"broker_time": T.TimestampType(), "partition": T.IntegerType(), "offset": T.LongType()}
@@ -162,16 +162,25 @@ def height_bucket(key: str = "number", heights: int = 10_000) -> Column:
     return F.floor(F.col(key) / F.lit(heights)).cast("bigint")
 
 
-def create_keyed_table(rows: DataFrame, path: str, bucket: Column) -> BucketedTable:
+def gather(rows: DataFrame, bucket: Column, *keys: str) -> DataFrame:
+    """``rows`` with their bucket in a column BUCKET, dealt by ranges of buckets and keys.
+
+    What is then grouped by BUCKET and ``keys`` needs no other shuffle, neither for that nor to be stored.
+    """
+    return rows.withColumn(BUCKET, bucket.cast("string")).repartitionByRange(BUCKET, *keys)
+
+
+def create_keyed_table(rows: DataFrame, path: str, bucket: Column, gathered: bool = False) -> BucketedTable:
     """Store ``rows`` in the buckets of their keys, ready for ``merge_into_table``.
 
-    Rows without the columns of a delivery count as older than any message.
+    Rows without the columns of a delivery count as older than any message. ``gathered`` says that
+    the rows come from ``gather``, so they are stored as they are dealt.
     """
     for name, kind in DELIVERY_TYPES.items():
         if name not in rows.columns:
             rows = rows.withColumn(name, F.lit(None).cast(kind))
     table = BucketedTable(path, rows.schema)
-    table.replace(rows, bucket)
+    table.replace(rows, bucket, gathered=gathered)
     return table
 
 
@@ -185,6 +194,8 @@ def merge_into_table(table: BucketedTable, updates: DataFrame, key: str | list[s
     spark = updates.sparkSession
     touched = [row[0] for row in updates.select(bucket.cast("string")).distinct().collect()]
     if touched:
-        columns = table.schema.fieldNames()
-        both = table.read(spark, touched).unionByName(updates.select(*columns))
-        table.replace(latest_per_key(both, key, columns), bucket)
+        columns, keys = table.schema.fieldNames(), [key] if isinstance(key, str) else key
+        # Of a key with many updates only the latest is shuffled with the stored rows. These are
+        # shuffled once: ranges of buckets and keys serve both the choice of rows and the writing.
+        both = table.read(spark, touched).unionByName(latest_per_key(updates, keys, columns))
+        table.replace(latest_per_key(gather(both, bucket, *keys), [BUCKET, *keys], columns), bucket, gathered=True)

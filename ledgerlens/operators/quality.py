@@ -89,9 +89,12 @@ def validate_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, failing
 
 
-def dedupe_by_hash(df: DataFrame) -> DataFrame:
-    """One row per hash (exact text); copies sharing a hash are identical rows."""
-    return df.dropDuplicates(["hash"])
+def dedupe_by_hash(df: DataFrame, *within: str) -> DataFrame:
+    """One row per hash (exact text); copies sharing a hash are identical rows.
+
+    ``within`` names columns that follow from the hash, where the rows are dealt by these.
+    """
+    return df.dropDuplicates([*within, "hash"])
 
 
 def _bucketed(col: str, size: int) -> Column:

@@ -111,15 +111,17 @@ class BucketedTable:
         folders = [f"{self.path}/parts/{places[b]}/{BUCKET}={b}" for b in wanted if places[b]]
         return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
 
-    def replace(self, rows: DataFrame, bucket: Column, buckets: Iterable[str] = ()) -> None:
+    def replace(self, rows: DataFrame, bucket: Column, buckets: Iterable[str] = (), gathered: bool = False) -> None:
         """Store ``rows`` as the new content of their buckets, and empty those of ``buckets`` without rows.
 
         The buckets are written in few files each: large ones are split, small ones gathered.
+        Rows that are ``gathered`` already, so that a partition has few buckets, are written as they come.
         """
         spark, part = rows.sparkSession, uuid.uuid4().hex
         folder = f"{self.path}/parts/{part}"
         dealt = rows.select(*self.schema.fieldNames(), bucket.cast("string").alias(BUCKET))
-        dealt.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        dealt = dealt if gathered else dealt.hint("rebalance", BUCKET)
+        dealt.write.partitionBy(BUCKET).parquet(folder)
         stored = {row[0] for row in spark.read.schema(f"{BUCKET} string").parquet(folder).distinct().collect()}
         last, places = self.places(spark)
         changed = {b: part if b in stored else None for b in stored | set(buckets)}

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import Row
 
 from ledgerlens.operators import chain, reports
+from ledgerlens.operators.quality import dedupe_by_hash
 from ledgerlens.plans import messaging, storage
 from ledgerlens.schemas import BLOCK_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from ledgerlens.sources.jdbc import embedded_derby
 from ledgerlens.sources.messages import decode_topic
 from ledgerlens.sources.tables import read_blocks, read_messages, read_transactions
+from ledgerlens.sources.versions import BUCKET
 from tests.helpers import assert_same_rows, normalized
 
 
@@ -149,3 +151,11 @@ def test_stored_table_removes_only_what_it_replaced(spark, tmp_path):
         table.replace(table.read(spark, ["0"]), chain.height_bucket("number", 10))
     assert table.read(spark).count() == 20
     assert len(list((tmp_path / "t" / "parts").iterdir())) <= 4
+
+
+def test_gathered_rows_are_shuffled_once(spark, small, capsys):
+    gathered = chain.gather(read_transactions(spark, small), chain.hash_bucket("hash", 4), "hash")
+    stored = dedupe_by_hash(gathered, BUCKET)
+    stored.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert stored.count() == dedupe_by_hash(read_transactions(spark, small)).count()
