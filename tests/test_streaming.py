@@ -14,6 +14,7 @@ from ledgerlens.schemas import TRANSACTION_COLUMNS
 from ledgerlens.sources.messages import decode_topic
 from ledgerlens.sources.tables import read_messages
 from ledgerlens.streaming import live
+from ledgerlens.streaming.sinks import FileTableSink
 from tests.helpers import normalized
 
 
@@ -55,6 +56,13 @@ def test_bounded_rate_catch_up_caps_batches(spark, folder, messages):
     assert sum(r.messages for r in sizes) == total
 
 
+def test_stored_table_knows_the_sizes_of_its_batches(spark, tmp_path):
+    table = FileTableSink(f"{tmp_path}/t")
+    for batch_id, size in enumerate((3, 0, 5)):
+        table.write_batch(spark.range(size), batch_id)
+    assert {r.batch_id: r.messages for r in table.batch_sizes(spark).collect()} == {0: 3, 2: 5}
+
+
 def test_live_transaction_stats_equals_batch(spark, folder, messages):
     same(streams.live_transaction_stats(spark, folder),
          reports.daily_transaction_stats(decode_topic(messages, "transaction")))
