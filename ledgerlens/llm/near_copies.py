@@ -85,6 +85,22 @@ def sign_documents(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, mark long, n_shingles long, key long, values array<long>, sketch array<long>")
 
 
+def often_in_batches(sets: DataFrame) -> DataFrame:
+    """``value, n``: how many sets of a batch have a value, if these are more than a few.
+
+    Most values are in one set only, so this leaves little to shuffle. The values found are only
+    posted last, so that one that is missed costs time but no link.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = np.unique(batch.column(0).flatten().to_numpy(zero_copy_only=False), return_counts=True)
+            many = counts > 1 + batch.num_rows // (2 * RARE)
+            yield pa.record_batch([pa.array(values[many]), pa.array(counts[many])], ["value", "n"])
+
+    return sets.select("values").mapInArrow(count, "value long, n long")
+
+
 def post(sets: DataFrame, common: np.ndarray) -> DataFrame:
     """``value, key``: every set under the values it is posted by; those in ``common`` (sorted) come last."""
 
@@ -172,7 +188,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     sets = signed.where("key != 0").select("key", "values", F.col("n_shingles").alias("size"), "sketch")
     sets = store(sets.dropDuplicates(["key"]), "near-signed-sets")
     limit = 10 + sets.count() / RARE
-    frequent = sets.select(F.explode("values").alias("value")).groupBy("value").count().where(F.col("count") > limit)
+    frequent = often_in_batches(sets).groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") > limit)
     common = np.sort(np.array([x.value for x in frequent.collect()], np.int64))
     sketches = {side: sketches_of(sets, side) for side in "ab"}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from ledgerlens.llm.near_copies import link_near_copies
+from ledgerlens.llm.near_copies import COORDINATES, link_near_copies, often_in_batches
 
 
 def shingle_set(text: str | None) -> frozenset:
@@ -49,3 +49,9 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     rows = sorted(map(tuple, link_near_copies(table).collect()), key=str)
     assert rows == [(4, 1, 4, True), (4, 1, 4, True), (None, 0, None, True), (None, 1, 4, False), (None, 1, None, True)]
     assert link_near_copies(table.limit(0)).count() == 0
+
+
+def test_only_values_that_many_sets_have_are_counted(spark):
+    rows = [(k, [7, *range(100 * k, 100 * k + COORDINATES - 1)]) for k in range(1, 40)]
+    sets = spark.createDataFrame(rows, "key long, values array<long>").coalesce(1)
+    assert [(r.value, r.n) for r in often_in_batches(sets).collect()] == [(7, 39)]
