@@ -174,6 +174,17 @@ def test_similar_documents_around_a_shared_passage(spark):
     assert 1 < len({component for _, component in want.values()}) < len(rows)
 
 
+def test_similar_sets_meet_among_a_quarter_of_their_elements():
+    rng = np.random.default_rng(9)
+    for size in (1, 3, 4, 8, 60, 300, 350):
+        one = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        other = one[size // 4 :]
+        for common in (one[:0], one[::3]):
+            firsts = [similarity_join.first_elements(x, common) for x in (one, other)]
+            assert [len(x) for x in firsts] == [len(x) // 4 + 1 for x in (one, other)]
+            assert len(np.intersect1d(*firsts))
+
+
 def test_repeated_strings_equal_a_count_of_all_windows(spark, monkeypatch):
     rng = random.Random(4)
 
