@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import read_documents, store, text_or_empty
+from ledgerlens.llm.common import mark_filter, read_documents, store, text_or_empty
 from ledgerlens.llm.hashing import mix_bits, run_hashes, word_hashes
 from ledgerlens.llm.similarity_join import row_mark, set_key
 from ledgerlens.operators.graph import link_components
@@ -137,17 +137,6 @@ def may_be_near() -> Column:
     return sizes & (unlike() <= COORDINATES - MATCHES) & F.expr(f"9 * ({parity}) <= size_a + size_b")
 
 
-def mark_filter(marks: DataFrame) -> bytes:
-    """A bitmap with the bit of every ``mark``, modulo its size: 16 bits for each mark, 16 MB at most."""
-    bits = 1 << min(27, max(15, (16 * marks.count()).bit_length()))
-    slot = F.pmod("mark", F.lit(bits))
-    pages = marks.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 32768).alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
-    found = bytearray(bits // 8)
-    for row in pages.collect():
-        found[row.page * 4096 : (row.page + 1) * 4096] = row.bits
-    return bytes(found)
-
-
 def confirm(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of sets whose similarity is at least 0.8, compared in full.
 

@@ -297,3 +297,14 @@ def test_languages_without_trusted_text_are_kept(spark):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id long, quality int, toxic int")
     judged = quality.judge(spark.createDataFrame(rows, SCHEMA + ", lang string"), labels).where("row.lang = 'ru'").collect()
     assert [(r.keep, r.limit) for r in judged] == [(True, None)] * 20
+
+
+def test_labelled_texts_are_found_without_a_shuffle(spark, capsys):
+    # Ids that are multiples of a large power of two apart share a bit of the filter.
+    ids = [None, -5, 3, 4, 3 + (1 << 15), 3 + (1 << 40), 7, 7]
+    docs = spark.createDataFrame([(x, f"text {i}") for i, x in enumerate(ids)] + [(9, None)], SCHEMA)
+    trusted, toxic = (spark.createDataFrame([(x,) for x in found], "doc_id long") for found in ([3, 7, 9, -5], [4, 100]))
+    found = quality.labelled_texts(docs, trusted, toxic)
+    assert sorted(tuple(r) for r in found.collect()) == [("", False), ("text 1", False), ("text 2", False), ("text 3", True), ("text 6", False), ("text 7", False)]
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
