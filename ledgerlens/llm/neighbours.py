@@ -4,6 +4,9 @@ The tree is fitted on a bounded sample and every vector is put in one of its lea
 walks the tree best bin first: a priority queue holds the nodes met so far, and the one whose
 centre has the largest inner product with the query is opened next. How many leaves a query
 visits is calibrated: it is widened until queries with known neighbours find enough of them.
+
+Leaves that lie side by side are gathered in cells. A query is sent once to each cell that has some
+of its leaves, where all queries of the cell are compared with each leaf at once.
 """
 
 from __future__ import annotations
@@ -26,8 +29,10 @@ SAMPLE = 20_000
 BRANCHES, LEAF = 8, 100
 #: Queries with exact neighbours for the calibration, and the share of these to be found.
 CALIBRATION, RECALL = 400, 0.97
-#: Compared pairs that a task holds at once; it then keeps the best ones of each query.
-HELD = 1_000_000
+#: Vectors in a cell, and queries that meet them in one task, at most.
+CELL, ASKING = 50_000, 50_000
+#: Scores that a task holds at once.
+HELD = 4_000_000
 
 
 @dataclass
@@ -121,26 +126,30 @@ def distinct_vectors(vectors: DataFrame, k: int) -> DataFrame:
     return kept.groupBy("key").agg(F.first("vector").alias("vector"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
 
 
-def _best(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query index, row index and inner product of the ``k`` best rows for each query, and ties."""
-    scores = queries @ rows.T
-    if scores.shape[1] > k:
-        least = np.partition(scores, -k, axis=1)[:, -k, None]
-        at, of = np.nonzero(scores >= least - 1e-9 * np.abs(least))
-    else:
-        at, of = np.nonzero(np.ones_like(scores, bool))
+def _best(scores: np.ndarray, queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query index, row index and inner product of the ``k`` best rows for each query, and ties.
+
+    ``scores`` has the inner product of each query and row, or minus infinity for those that don't meet.
+    """
+    least = np.partition(scores, -k, axis=1)[:, -k, None] if scores.shape[1] > k else np.full((len(scores), 1), -np.inf)
+    at, of = np.nonzero((scores >= least - 1e-9 * np.abs(least)) & (scores > -np.inf))
     # One fixed order of addition, so that a pair has the same score wherever it is met.
     return at, of, (queries[at] * rows[of]).sum(1)
 
 
-def _best_of_each(queries: np.ndarray, keys: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows that are among the ``k`` best of their query, ties with the last one included."""
-    order = np.lexsort([-scores, queries])
-    queries, keys, scores = queries[order], keys[order], scores[order]
-    firsts = np.flatnonzero(np.r_[True, queries[1:] != queries[:-1]])
-    sizes = np.diff(firsts, append=len(queries))
-    kept = scores >= np.repeat(scores[firsts + np.minimum(sizes, k) - 1], sizes)
-    return queries[kept], keys[kept], scores[kept]
+def gather_leaves(sizes: dict[int, int], most: int) -> list[tuple[int, int, int]]:
+    """Leaf, first cell and number of cells, for leaves of these sizes and cells of ``most`` vectors.
+
+    A cell has several leaves, in their order, unless one fills it; a larger leaf has cells of its own.
+    """
+    out, cell, filled = [], 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if filled and filled + size > most:
+            cell, filled = cell + 1, 0
+        parts = -(-size // most)
+        out.append((leaf, cell, parts))
+        cell, filled = (cell + parts, 0) if parts > 1 else (cell, filled + size)
+    return out
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = RECALL) -> DataFrame:
@@ -162,17 +171,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     sample = different.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).select("vector").toPandas()["vector"]
     tree = Tree.fit(np.array(sample.tolist()))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of vectors of the same leaf."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = tree.place(_matrix(batch.column(1)))
-            for leaf in np.unique(leaves):
-                own = batch.take(pa.array(np.flatnonzero(leaves == leaf)))
-                lists = [pa.array([x.to_pylist()], pa.list_(x.type)) for x in own.columns]
-                yield pa.record_batch([pa.array([leaf], pa.int32()), *lists], ["leaf", "keys", "vectors"])
-
-    blocks = "leaf int, keys array<long>, vectors array<array<double>>"
-    indexed = store(different.select("key", "vector").mapInArrow(deal, blocks), "vector-leaves")
+            leaves = pa.array(tree.place(_matrix(batch.column(1))))
+            yield pa.record_batch([leaves, *batch.columns], ["leaf", "key", "vector"])
+
+    indexed = store(different.select("key", "vector").mapInArrow(place, "leaf int, key long, vector array<double>"), "vector-leaves")
     asked = rows.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").select("vec_id", F.xxhash64("vector").alias("key"))
     asked = store(asked, "queries")
     asking = different.join(asked, "key", "left_semi").select("key", "vector")
@@ -186,51 +190,64 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for leaf, vectors in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
-                at, _, scores = _best(tried, _matrix(vectors.values), k)
-                yield pa.record_batch([pa.array(at), pa.array(np.full(len(at), leaf)), pa.array(scores)], ["query", "leaf", "score"])
+            vectors = _matrix(batch.column(1))
+            at, of, scores = _best(tried @ vectors.T, tried, vectors, k + 1)
+            yield pa.record_batch([pa.array(at), batch.column(0).take(pa.array(of)), pa.array(scores)], ["query", "leaf", "score"])
 
-    truth = indexed.mapInArrow(compare_all, "query long, leaf long, score double")
+    truth = indexed.select("leaf", "vector").mapInArrow(compare_all, "query long, leaf int, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"))
     truth = truth.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1).select("query", "leaf").toPandas()
     orders = [{leaf: place for place, leaf in enumerate(tree.visit(x), 1)} for x in tried]
     needed = np.sort([orders[query][leaf] for query, leaf in zip(truth["query"], truth["leaf"], strict=True)])
     leaves = int(needed[int(np.ceil(recall * len(needed))) - 1])
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of queries that visit the same leaf."""
-        for batch in batches:
-            visits = [tree.visit(x, leaves) for x in _matrix(batch.column(1))]
-            leaf_of = np.concatenate(visits)
-            row_of = np.repeat(np.arange(len(visits)), [len(x) for x in visits])
-            for leaf in np.unique(leaf_of):
-                own = batch.take(pa.array(row_of[leaf_of == leaf]))
-                lists = [pa.array([x.to_pylist()], pa.list_(x.type)) for x in own.columns]
-                yield pa.record_batch([pa.array([leaf], pa.int32()), *lists], ["leaf", "queries", "points"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The best vectors of each query over all blocks that the task meets."""
-        held, size = [], 0
-
-        def whole() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            return _best_of_each(*[np.concatenate(x) for x in zip(*held, strict=True)], k + 1)
+    sizes = {row.leaf: row["count"] for row in indexed.groupBy("leaf").count().collect()}
+    most = min(CELL, max(1000, sum(sizes.values()) // (2 * spark.sparkContext.defaultParallelism)))
+    gathered = gather_leaves(sizes, most)
+    cells: dict[int, list[int]] = {}
+    for leaf, first, parts in gathered:
+        for cell in range(first, first + parts):
+            cells.setdefault(cell, []).append(leaf)
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query with the leaves that it visits, once for every cell that has some of them."""
         for batch in batches:
-            for keys, vectors, queries, points in zip(*batch.columns, strict=True):
-                at, of, scores = _best(_matrix(points.values), _matrix(vectors.values), k + 1)
-                held.append((queries.values.to_numpy()[at], keys.values.to_numpy()[of], scores))
-                size += len(at)
-                if size > HELD:
-                    held = [whole()]
-                    size = len(held[0][0])
-                if size > HELD // 2 and len(held) == 1:  # so many queries that holding them gains little
-                    yield pa.record_batch([pa.array(x) for x in held[0]], ["query", "key", "score"])
-                    held, size = [], 0
-        if held:
-            yield pa.record_batch([pa.array(x) for x in whole()], ["query", "key", "score"])
-
-    routed = asking.mapInArrow(route, "leaf int, queries array<long>, points array<array<double>>")
-    met = indexed.join(routed, "leaf").select("keys", "vectors", "queries", "points").mapInArrow(compare, "query long, key long, score double")
+            visits = np.zeros((len(batch), len(tree.centres)), bool)
+            for visited, query in zip(visits, _matrix(batch.column(1)), strict=True):
+                visited[tree.visit(query, leaves)] = True
+            routed = batch.append_column("visits", pa.array([x.tobytes() for x in np.packbits(visits, axis=1)], pa.binary()))
+            for cell, own in cells.items():
+                sent = routed.take(pa.array(np.flatnonzero(visits[:, own].any(1))))
+                yield pa.record_batch([pa.array(np.full(len(sent), cell, np.int32)), *sent.columns], ["cell", "query", "point", "visits"])
+
+    def compare(own: pa.Table, asking: pa.Table) -> pa.Table:
+        """The best vectors of a cell for each query, among the leaves that it visits."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(own) and len(asking):
+            own = own.sort_by("leaf")
+            leaf, keys, queries = own["leaf"].to_numpy(), own["key"].to_numpy(), asking["query"].to_numpy()
+            vectors, points = (_matrix(x.combine_chunks()) for x in (own["vector"], asking["point"]))
+            visits = np.array([np.frombuffer(x, np.uint8) for x in asking["visits"].to_pylist()])
+            firsts = np.flatnonzero(np.diff(leaf, prepend=-1))
+            step = HELD // max(1000, len(own)) + 1
+            for begin in range(0, len(points), step):
+                some, visited = points[begin : begin + step], np.unpackbits(visits[begin : begin + step], axis=1)
+                scores = np.full((len(some), len(own)), -np.inf)
+                for first, end in zip(firsts, [*firsts[1:], len(own)], strict=True):
+                    here = np.flatnonzero(visited[:, leaf[first]])
+                    scores[here, first:end] = some[here] @ vectors[first:end].T
+                at, of, exact = _best(scores, some, vectors, k + 1)
+                found.append((queries[begin + at], keys[of], exact))
+        return pa.table([np.concatenate(x) for x in zip(*found, strict=True)], ["query", "key", "score"])
+
+    # Many queries are split, and each part meets all vectors of its cells.
+    parts = -(-asked.count() // ASKING)
+    routed = asking.mapInArrow(route, "cell int, query long, point array<double>, visits binary")
+    routed = routed.withColumn("part", F.pmod("query", F.lit(parts)).cast("int"))
+    places = F.broadcast(spark.createDataFrame(gathered, "leaf int, first int, cells int"))
+    celled = indexed.join(places, "leaf").select((F.col("first") + F.pmod("key", "cells")).cast("int").alias("cell"), "leaf", "key", "vector")
+    celled = celled.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    met = celled.groupBy("cell", "part").cogroup(routed.groupBy("cell", "part")).applyInArrow(compare, "query long, key long, score double")
     best = met.withColumn("place", F.rank().over(Window.partitionBy("query").orderBy(F.desc("score")))).where(F.col("place") <= k + 1).drop("place")
     # From different vectors back to ids: the copies of a vector have its score.
     named = best.join(different.select("key", F.explode("ids").alias("vec_id")), "key").drop("key")

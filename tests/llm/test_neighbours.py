@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from ledgerlens.llm import neighbours
 from ledgerlens.llm.neighbours import nearest
 
 
@@ -28,3 +29,17 @@ def test_recall_order_and_odd_vectors(spark):
     copies = [x for x, _ in got[100] if x == 7 or 100 <= x < 160]
     assert copies == [7, *range(101, 160)][: len(copies)] and len(copies) > 10
     assert nearest(table.limit(0), table).count() == 0
+
+
+def test_large_leaves_and_many_queries_are_split(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(1500, 8))
+    vectors[200:900] = vectors[3] + 1e-6 * vectors[200:900]  # one large group
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = nearest(table, table.where("vec_id % 20 = 0"), 5).collect()
+    for name, most in (("CELL", 40), ("ASKING", 30), ("HELD", 50)):
+        monkeypatch.setattr(neighbours, name, most)
+    assert sorted(nearest(table, table.where("vec_id % 20 = 0"), 5).collect()) == sorted(whole)
+
+
+def test_small_leaves_share_a_cell():
+    assert neighbours.gather_leaves({5: 30, 2: 60, 7: 20, 9: 250, 11: 1}, 100) == [(2, 0, 1), (5, 0, 1), (7, 1, 1), (9, 2, 3), (11, 5, 1)]
