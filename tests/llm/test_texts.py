@@ -308,3 +308,10 @@ def test_labelled_texts_are_found_without_a_shuffle(spark, capsys):
     assert sorted(tuple(r) for r in found.collect()) == [("", False), ("text 1", False), ("text 2", False), ("text 3", True), ("text 6", False), ("text 7", False)]
     found.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_labelled_texts_keep_their_language(spark):
+    docs = spark.createDataFrame([(1, "one", "en"), (2, "two", None), (3, "three", "de")], SCHEMA + ", lang string")
+    trusted, toxic = (spark.createDataFrame([(x,)], "doc_id long") for x in (2, 3))
+    found = quality.labelled_texts(docs, trusted, toxic, "lang").collect()
+    assert sorted((r.text, r.toxic, r.lang) for r in found) == [("three", True, "de"), ("two", False, None)]
