@@ -174,6 +174,24 @@ def test_similar_documents_around_a_shared_passage(spark):
     assert 1 < len({component for _, component in want.values()}) < len(rows)
 
 
+def test_sets_under_one_element_are_shuffled_once_to_compare_them(spark, tmp_path, capsys):
+    rows = [(1, (0, 20, 5), 5, [0] * 16), (1, (0, 20, 3), 3, [1] + [0] * 15), (1, (0, 20, 4), 4, [-1] * 16), (1, (9, 20, 6), 6, [0] * 16), (2, (0, 20, 7), 7, [0] * 16)]
+    layout = "element long, of struct<before: int, size: int, key: long>, root long, brief array<long>"
+    spark.createDataFrame(rows, layout).write.parquet(str(tmp_path / "apart"))
+    pairs = similarity_join.pairs_apart(spark.read.parquet(str(tmp_path / "apart")))
+    assert [tuple(r) for r in pairs.collect()] == [(3, 5)]
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    usual = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        similarity_join.pairs_apart(spark.read.parquet(str(tmp_path / "apart"))).explain()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_similar_sets_meet_among_a_quarter_of_their_elements():
     rng = np.random.default_rng(9)
     for size in (1, 3, 4, 8, 60, 300, 350):
