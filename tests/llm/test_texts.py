@@ -308,6 +308,14 @@ def test_well_written_toxic_text_is_rejected(spark):
     assert [tuple(r) for r in quality.toxic_caught(judged, labels).collect()] == [("en", 50, 1.0)]
 
 
+def test_both_scores_of_a_text_come_from_one_worker(spark, capsys):
+    docs = spark.createDataFrame([(1, "some text")], SCHEMA)
+    letters, words = (np.zeros(1 << bits, np.float16) for bits in (quality.ORDER * quality.BITS, quality.WORD_ORDER * quality.WORD_BITS))
+    scores = [quality.score(docs.text, letters, 0.0, spark).alias("perplexity"), quality.toxicity(docs.text, words, {}, spark).alias("toxicity")]
+    docs.select("doc_id", *scores).where("toxicity <= 1").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_languages_without_trusted_text_are_kept(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(rng.choice(["the", "cat", "sat", "on", "mats", "again"]) for _ in range(60)), "en") for i in range(60)]
