@@ -127,6 +127,18 @@ def test_dirty_lines(spark):
     assert reasons == {6: "field_count", 7: "field_count", 8: "bad_value", 9: "missing_required"}
 
 
+def test_each_line_is_split_into_fields_once(spark):
+    good = "2021-09-12 08:00:13 UTC,12600001,0xaa,0xbb,0x01,,,,,,0xminer,1,2,100,0x,30000000,100,3,7"
+    # Made-up shard lines for the test: one twice, one cut off, and texts, numbers and names that are missing.
+    items = [("blocks/a.csv", 1, good), ("blocks/a.csv", 1, good), ("blocks/a.csv", None, good), ("blocks/a.csv", 2, "cut,off"),
+             ("blocks/a.csv", 3, None), ("blocks/a.csv", 4, ""), ("blocks/a.csv", 5, " "), (None, 6, good)]
+    rows, bad = csv_export.parse_shards(_lines(spark, items), "block")
+    assert [x.number for x in rows.collect()] == [12600001] * 3
+    assert {(x.line_no, x.reason) for x in bad.collect()} == {(2, "field_count"), (5, "field_count")}
+    for part in (rows, bad):
+        assert part._jdf.queryExecution().executedPlan().toString().count("from_csv(") == 1
+
+
 def test_export_round_trip(spark, small, tmp_path):
     tx = read_transactions(spark, small)
     csv_export.write_csv_shards(tx.repartition(3), "transaction", f"{tmp_path}/transactions")
