@@ -192,6 +192,32 @@ def test_sets_under_one_element_are_shuffled_once_to_compare_them(spark, tmp_pat
     assert "ReusedExchange" in capsys.readouterr().out
 
 
+def test_large_sets_are_compared_when_they_share_enough_elements(spark):
+    rng, rows, similar = random.Random(2), [], set()
+    empty = np.zeros(0, np.uint64)
+    shapes = [(300, 50, 50), (300, 100, 0), (300, 0, 100), (30, 5, 5), (600, 150, 20), (3, 1, 0), (900, 0, 0), (2400, 400, 400)]
+    for number, (both, one, other) in enumerate(shapes * 2):
+        # What only one set has comes first in one half of the cases, and anywhere in the other.
+        places = list(range(both + one + other))
+        if number >= len(shapes):
+            rng.shuffle(places)
+        own, its, shared = places[:one], places[one : one + other], places[one + other :]
+        sets = [np.sort(np.array(x, np.uint64)) + np.uint64(number * 10_000) for x in (own + shared, its + shared)]
+        before = [{int(e): i for i, e in enumerate(similarity_join.first_elements(x, empty))} for x in sets]
+        for side, elements in enumerate(sets):
+            for element, at in before[side].items():
+                if 3 * (at + min(at, before[1 - side].get(element, at))) <= len(elements):
+                    rows.append((element, (at, len(elements), 2 * number + side), 2 * number + side, [0] * 16))
+        if 100 * both >= 75 * (both + one + other):
+            similar.add((2 * number, 2 * number + 1))
+    layout = "element long, of struct<before: int, size: int, key: long>, root long, brief array<long>"
+    pairs = similarity_join.pairs_apart(spark.createDataFrame(rows, layout)).collect()
+    found = {tuple(x) for x in pairs}
+    assert len(found) == len(pairs) and similar <= found
+    rows = [(1, (3, 3000, key), key, [0] * 16) for key in (1, 2)]  # one element in common, by chance
+    assert similarity_join.pairs_apart(spark.createDataFrame(rows, layout)).isEmpty()
+
+
 def test_similar_sets_meet_among_a_quarter_of_their_elements():
     rng = np.random.default_rng(9)
     for size in (1, 3, 4, 8, 60, 300, 350):
